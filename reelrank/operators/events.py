@@ -155,9 +155,81 @@ def in_window(cutoff_micros: int, col: str = "datetime") -> Column:
     return F.col(col) > F.timestamp_micros(F.lit(cutoff_micros))
 
 
-__all__ = [
-    "LOG_COLUMNS", "USER_FEATURES", "clean_log", "distinct_events", "event_features",
-    "user_features", "warm_users", "warm_events", "user_histories", "repeat_watch_counts",
-    "last_events", "watched_pct_fixed", "log_date_range", "recent_cutoff_micros",
-    "in_window", "newest_micros",
-]
+
+# Reference SQL (DuckDB dialect) stating what the event-level jobs return.
+
+CLEAN_LOG_SQL = """
+SELECT DISTINCT id, datetime, user_id, movie_id,
+       CASE WHEN isnan(duration) THEN NULL ELSE duration END AS duration
+FROM watch_log
+"""
+
+EVENT_FEATURES_SQL = """
+WITH log AS (""" + CLEAN_LOG_SQL + """),
+s AS (SELECT avg(duration) AS mean, max(epoch_us(datetime)) AS newest FROM log)
+SELECT id, datetime, user_id, movie_id, duration,
+       least(coalesce(round_even(duration / nullif(mean, 0) * 100, 0) / 100, 0.0), 1.0)
+         AS watched_pct,
+       CAST(isodow(timezone('UTC', datetime)) - 1 AS INTEGER) AS weekday,
+       isodow(timezone('UTC', datetime)) >= 6 AS is_weekend,
+       CAST((newest - epoch_us(datetime)) // 86400000000 AS INTEGER) AS recency,
+       1.0 / ((newest - epoch_us(datetime)) // 86400000000 + 1) AS date_weight
+FROM log, s
+"""
+
+USER_FEATURES_SQL = """
+WITH ev AS (""" + EVENT_FEATURES_SQL + """)
+SELECT user_id, avg(watched_pct) AS avg_watched_pct, count(*) AS total_watched,
+       avg(duration) AS average_duration, max(recency) AS max_recency,
+       avg(date_weight) AS average_date_weight,
+       avg(CASE WHEN datetime IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS weekend_activity
+FROM ev WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+WATCHED_PCT_FIXED_SQL = """
+WITH log AS (""" + CLEAN_LOG_SQL + """)
+SELECT id, CASE WHEN round_even(duration / 5400.0 * 100, 0) / 100 > 1 THEN 1.0
+                ELSE round_even(duration / 5400.0 * 100, 0) / 100 END AS watched_pct
+FROM log
+"""
+
+WARM_USERS_SQL = """
+SELECT user_id, count(DISTINCT movie_id) AS n_items FROM watch_log
+WHERE user_id IS NOT NULL AND movie_id IS NOT NULL
+GROUP BY user_id HAVING count(DISTINCT movie_id) >= 3
+"""
+
+WARM_EVENTS_SQL = """
+WITH log AS (""" + CLEAN_LOG_SQL + """)
+SELECT * FROM log WHERE user_id IN (SELECT user_id FROM (""" + WARM_USERS_SQL + """))
+"""
+
+USER_HISTORIES_SQL = """
+WITH log AS (""" + CLEAN_LOG_SQL + """)
+SELECT user_id, list(movie_id ORDER BY id) AS movie_ids, CAST(count(*) AS INTEGER) AS n_events
+FROM log WHERE user_id IS NOT NULL AND movie_id IS NOT NULL GROUP BY user_id
+"""
+
+REPEAT_WATCH_COUNTS_SQL = """
+WITH log AS (""" + CLEAN_LOG_SQL + """)
+SELECT user_id, movie_id, count(*) AS views FROM log
+WHERE user_id IS NOT NULL AND movie_id IS NOT NULL GROUP BY user_id, movie_id
+"""
+
+LAST_EVENTS_SQL = """
+WITH log AS (""" + CLEAN_LOG_SQL + """)
+SELECT user_id,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY datetime DESC, id DESC) AS INTEGER)
+         AS position,
+       id, movie_id, datetime
+FROM log WHERE user_id IS NOT NULL AND datetime IS NOT NULL
+QUALIFY position <= 2
+"""
+
+LOG_DATE_RANGE_SQL = """
+SELECT CAST(timezone('UTC', min(datetime)) AS DATE) AS first_date,
+       CAST(timezone('UTC', max(datetime)) AS DATE) AS last_date,
+       CAST(CAST(timezone('UTC', max(datetime)) AS DATE)
+            - CAST(timezone('UTC', min(datetime)) AS DATE) + 1 AS INTEGER) AS n_days
+FROM watch_log
+"""

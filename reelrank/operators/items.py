@@ -327,3 +327,178 @@ def item_features(log: DataFrame, movies: DataFrame, staff: DataFrame, genres: D
              .join(pop, "movie_id")
              .join(genre_popularity(pop, genre_freq).drop("genres_min"), "movie_id"))
     return table.withColumnRenamed("release_year", "year").select(*ITEM_FEATURES)
+
+
+# Reference SQL (DuckDB dialect) stating what the catalog and item jobs return.
+
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _sql_ids(col: str) -> str:
+    """SQL expression parsing an id-list text column like :func:`parse_id_list`."""
+    from reelrank.functions.text import ID_LIST_BODY
+    return (f"(CASE WHEN regexp_full_match({col}, {_sql_literal(ID_LIST_BODY)}) THEN "
+            f"list_transform(regexp_extract_all({col}, '-?[0-9]+'), lambda v: TRY_CAST(v AS BIGINT)) "
+            f"ELSE CAST([] AS BIGINT[]) END)")
+
+
+def _sql_date(col: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) END)")
+
+
+RELEASE_FEATURES_SQL = f"""
+WITH y AS (SELECT id AS movie_id, CAST(year({_sql_date('year')}) AS INTEGER) AS ry FROM movies)
+SELECT movie_id, ry AS release_year,
+       CAST(CASE WHEN ry IS NOT NULL THEN 1 + CAST(ry >= 1980 AS INTEGER)
+            + CAST(ry >= 1990 AS INTEGER) + CAST(ry >= 2000 AS INTEGER)
+            + CAST(ry >= 2010 AS INTEGER) + CAST(ry >= 2020 AS INTEGER) END AS INTEGER)
+         AS release_novelty
+FROM y
+"""
+
+PUBLICATION_PARTS_SQL = f"""
+WITH p AS (SELECT id AS movie_id, {_sql_date('date_publication')} AS d FROM movies)
+SELECT movie_id, CAST(coalesce(year(d), 0) AS INTEGER) AS year_publication,
+       CAST(coalesce(month(d), 0) AS INTEGER) AS month_publication,
+       CAST(isodow(d) - 1 AS INTEGER) AS release_day_of_week
+FROM p
+"""
+
+
+def normalize_description_sql(stopwords) -> str:
+    """Reference SQL for :func:`normalize_description` with a given stop list."""
+    stop = "[" + ", ".join(_sql_literal(w) for w in stopwords) + "]"
+    return f"""
+WITH src AS (
+  SELECT id AS movie_id,
+         coalesce(description,
+                  concat_ws(' ', name, CAST(year({_sql_date('year')}) AS VARCHAR))) AS t
+  FROM movies)
+SELECT movie_id,
+       array_to_string(list_filter(
+         list_transform(regexp_split_to_array(t, '\\s+'),
+                        lambda x: lower(regexp_replace(x, '[[:punct:]]', '', 'g'))),
+         lambda x: x <> '' AND NOT list_contains({stop}, x)), ' ') AS description
+FROM src
+"""
+
+
+_PEOPLE_CTE = f"""
+ids AS (SELECT DISTINCT movie_id, sid FROM
+        (SELECT id AS movie_id, unnest({_sql_ids('staff')}) AS sid FROM movies)),
+p AS (SELECT ids.movie_id,
+             string_agg(lower(s.name), ', ' ORDER BY s.id) FILTER (WHERE s.role = 'actor') AS a,
+             string_agg(lower(s.name), ', ' ORDER BY s.id) FILTER (WHERE s.role = 'director') AS d
+      FROM ids JOIN staff s ON s.id = ids.sid GROUP BY ids.movie_id)
+"""
+
+ITEM_ACTORS_SQL = "WITH" + _PEOPLE_CTE + """
+SELECT m.id AS movie_id, coalesce(regexp_replace(p.a, '[''"\\[\\],]', '', 'g'), '') AS actors
+FROM movies m LEFT JOIN p ON p.movie_id = m.id
+"""
+
+ITEM_DIRECTORS_SQL = "WITH" + _PEOPLE_CTE + """
+SELECT m.id AS movie_id, coalesce(p.d, 'unknown') AS director
+FROM movies m LEFT JOIN p ON p.movie_id = m.id
+"""
+
+ITEM_GENRE_NAMES_SQL = f"""
+WITH g AS (SELECT id, name FROM (SELECT id, name, row_number() OVER () AS file_row FROM genres)
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_row DESC) = 1),
+e AS (SELECT id AS movie_id, unnest({_sql_ids('genres')}) AS gid,
+             generate_subscripts({_sql_ids('genres')}, 1) AS pos FROM movies),
+n AS (SELECT e.movie_id,
+             string_agg(regexp_replace(lower(g.name), '[[:punct:]]', '', 'g'), ' ' ORDER BY e.pos)
+               AS genres_name
+      FROM e JOIN g ON g.id = e.gid GROUP BY e.movie_id)
+SELECT m.id AS movie_id, coalesce(n.genres_name, '') AS genres_name
+FROM movies m LEFT JOIN n ON n.movie_id = m.id
+"""
+
+
+def _frequency_sql(token_expr: str) -> str:
+    return f"""
+WITH t AS (SELECT id AS movie_id, unnest({token_expr}) AS tok FROM movies),
+c AS (SELECT tok, count(*) AS n FROM t GROUP BY tok),
+s AS (SELECT t.movie_id, min(n) AS mn, max(n) AS mx, median(n) AS md
+      FROM t JOIN c USING (tok) GROUP BY t.movie_id)
+SELECT m.id AS movie_id, CAST(coalesce(mn, 0) AS BIGINT) AS genres_min,
+       CAST(coalesce(mx, 0) AS BIGINT) AS genres_max,
+       CAST(coalesce(md, 0.0) AS DOUBLE) AS genres_med
+FROM movies m LEFT JOIN s ON s.movie_id = m.id
+"""
+
+
+GENRE_FREQUENCY_SQL = _frequency_sql(_sql_ids("genres"))
+
+GENRE_FREQUENCY_RAW_TOKENS_SQL = _frequency_sql("string_split(genres, ', ')")
+
+COUNTRY_FREQUENCY_SQL = f"""
+WITH t AS (SELECT id AS movie_id,
+                  unnest(CASE WHEN countries IS NULL THEN ['none']
+                         ELSE list_transform({_sql_ids('countries')}, lambda x: CAST(x AS VARCHAR))
+                         END) AS tok FROM movies),
+c AS (SELECT tok, count(*) AS n FROM t GROUP BY tok),
+s AS (SELECT t.movie_id, max(n) AS mx FROM t JOIN c USING (tok) GROUP BY t.movie_id)
+SELECT m.id AS movie_id, CAST(coalesce(mx, 0) AS BIGINT) AS countries_max
+FROM movies m LEFT JOIN s ON s.movie_id = m.id
+"""
+
+_CLEAN_LOG = """
+log AS (SELECT DISTINCT id, datetime, user_id, movie_id,
+               CASE WHEN isnan(duration) THEN NULL ELSE duration END AS duration
+        FROM watch_log)
+"""
+
+ITEM_WATCH_COUNTS_SQL = "WITH" + _CLEAN_LOG + """,
+c AS (SELECT movie_id, count(*) AS n FROM log
+      WHERE user_id IS NOT NULL AND movie_id IS NOT NULL GROUP BY movie_id)
+SELECT m.id AS movie_id, CAST(coalesce(c.n, 0) AS BIGINT) AS watched_in_all_time
+FROM movies m LEFT JOIN c ON c.movie_id = m.id
+"""
+
+ITEM_DAILY_WATCHES_SQL = "WITH" + _CLEAN_LOG + """,
+last AS (SELECT CAST(timezone('UTC', max(datetime)) AS DATE) AS d FROM watch_log),
+c AS (SELECT movie_id, days_ago, count(*) AS n
+      FROM (SELECT movie_id,
+                   CAST(last.d - CAST(timezone('UTC', datetime) AS DATE) AS INTEGER) AS days_ago
+            FROM log, last WHERE movie_id IS NOT NULL AND datetime IS NOT NULL)
+      WHERE days_ago BETWEEN 0 AND 6 GROUP BY movie_id, days_ago),
+grid AS (SELECT m.id AS movie_id, CAST(r.range AS INTEGER) AS days_ago
+         FROM movies m, range(0, 7) r)
+SELECT grid.movie_id, grid.days_ago, CAST(coalesce(c.n, 0) AS BIGINT) AS watches
+FROM grid LEFT JOIN c ON c.movie_id = grid.movie_id AND c.days_ago = grid.days_ago
+"""
+
+ITEM_WATCH_TIMING_SQL = "WITH" + _CLEAN_LOG + """,
+last AS (SELECT dayofyear(timezone('UTC', max(datetime))) AS d FROM watch_log),
+v AS (SELECT movie_id, list_sort(list(dayofyear(timezone('UTC', datetime)))) AS days,
+             stddev_samp(dayofyear(timezone('UTC', datetime))) AS sd
+      FROM log WHERE movie_id IS NOT NULL AND datetime IS NOT NULL GROUP BY movie_id)
+SELECT m.id AS movie_id,
+       CAST(coalesce(last.d - v.days[CAST(round_even(0.95 * (len(v.days) - 1), 0) AS BIGINT) + 1], 0)
+            AS INTEGER) AS watch_ts_quantile_95_diff,
+       CAST(coalesce(last.d - v.days[CAST(round_even(0.5 * (len(v.days) - 1), 0) AS BIGINT) + 1], 0)
+            AS INTEGER) AS watch_ts_median_diff,
+       CAST(coalesce(v.sd, 0.0) AS DOUBLE) AS watch_ts_std
+FROM movies m CROSS JOIN last LEFT JOIN v ON v.movie_id = m.id
+"""
+
+POPULARITY_RANK_SQL = "WITH" + _CLEAN_LOG + """,
+r AS (SELECT movie_id, row_number() OVER (ORDER BY count(*) DESC, min(id)) AS pr
+      FROM log WHERE movie_id IS NOT NULL GROUP BY movie_id)
+SELECT m.id AS movie_id, CAST(coalesce(r.pr, 0) AS INTEGER) AS popularity_rank
+FROM movies m LEFT JOIN r ON r.movie_id = m.id
+"""
+
+GENRE_POPULARITY_SQL = """
+WITH pr AS (""" + POPULARITY_RANK_SQL + """),
+gf AS (""" + GENRE_FREQUENCY_SQL + """),
+j AS (SELECT pr.movie_id, gf.genres_min, pr.popularity_rank FROM pr JOIN gf USING (movie_id))
+SELECT movie_id, genres_min,
+       avg(popularity_rank) OVER (PARTITION BY genres_min) AS avg_popularity_rank_genre,
+       count(*) OVER (PARTITION BY genres_min) AS total_movies_genre
+FROM j
+"""

@@ -229,7 +229,7 @@ def genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return P.recent_events(inp.log, 30, inp.newest)
+    return P.recent_events(inp.raw_log, 30, inp.newest)
 
 
 def popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
