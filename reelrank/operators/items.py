@@ -302,6 +302,27 @@ def genre_popularity(pop_rank: DataFrame, genre_freq: DataFrame) -> DataFrame:
         "movie_id", "genres_min", "avg_popularity_rank_genre", "total_movies_genre")
 
 
+# ---------------------------------------------------------------- repairs
+
+def clean_catalog(movies: DataFrame, delete_ids: list[int] | None = None,
+                  fixes: dict[str, str] | None = None) -> DataFrame:
+    """Remove listed movie ids and overwrite ``year`` for exactly matching names.
+
+    Both lists are hand-maintained and small; the fixes become a broadcast
+    lookup table and deletions an anti join on a literal id list.
+    """
+    out = movies
+    if delete_ids:
+        out = out.where(~F.col("id").isin(list(delete_ids)))
+    if fixes:
+        spark = movies.sparkSession
+        table = spark.createDataFrame(list(fixes.items()), "fix_name string, fix_year string")
+        out = (out.join(F.broadcast(table), out["name"] == table["fix_name"], "left")
+               .withColumn("year", F.coalesce(F.col("fix_year"), F.col("year")))
+               .drop("fix_name", "fix_year"))
+    return out.select(*movies.columns)
+
+
 # ------------------------------------------------------------ whole table
 
 def item_features(log: DataFrame, movies: DataFrame, staff: DataFrame, genres: DataFrame,

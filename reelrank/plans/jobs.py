@@ -472,3 +472,13 @@ def recommend_by_candidate_rank_lists(spark: SparkSession, data_dir: str,
 
 def recommend_by_candidate_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_by_candidate_rank_lists(spark, data_dir)[0]
+
+
+def clean_catalog(spark: SparkSession, data_dir: str, delete_ids: list[int] | None = None,
+                  fixes: dict[str, str] | None = None) -> DataFrame:
+    """Repaired catalog, exported with the unchanged log and user histories."""
+    inp = Inputs(spark, data_dir)
+    cleaned = store_table(I.clean_catalog(inp.movies, delete_ids, fixes), "clean_catalog")
+    store_table(inp.raw_log, "clean_catalog_log")
+    store_table(E.user_histories(inp.log), "clean_catalog_histories")
+    return cleaned
