@@ -7,7 +7,7 @@ provider configured) and in the checkpoint, so a copy arriving in a later
 batch, or after a restart, never produces a second row.
 
 Keyed result tables are kept as versioned Parquet folders: every micro-batch
-writes ``v=<batch id>`` holding the full table after that batch.  A batch
+writes ``v=<batch id>.<attempt>`` holding the full table after that batch.  A batch
 that is replayed after a failure finds its folder already complete and
 skips the write, so each batch lands exactly once.  Readers take the newest
 complete version.  Old versions are left for the operator's retention
@@ -234,8 +234,8 @@ def upsert_user_features(spark: SparkSession, batch: DataFrame, log_dir: str, us
 
     New distinct rows are appended to the stored log as one part per batch.
     Users with new rows get features recomputed over all their rows; when
-    the newest time moves, recency and decay weights change for everyone,
-    so all users are recomputed.  The result is a new version of the user
+    the newest time or the mean duration moves, every user's recency,
+    decay weight and share watched change, so all users are recomputed.  The result is a new version of the user
     table.
     """
     if batch_id in _complete_children(spark, users_dir):
@@ -246,19 +246,28 @@ def upsert_user_features(spark: SparkSession, batch: DataFrame, log_dir: str, us
         fresh = fresh.join(stored.select("id"), "id", "left_anti").select(*fresh.columns)
     write_version(fresh, log_dir, batch_id)
     log = all_versions(spark, log_dir)
-    newest = E.newest_micros(log)
+    stats = log.agg(F.max(F.unix_micros("datetime")).alias("as_of"),
+                    F.avg("duration").alias("mean_duration")).first()
+    newest = stats["as_of"]
     previous = latest_version(spark, users_dir)
-    old_newest = previous.select(F.max("as_of")).first()[0] if previous is not None else None
-    if previous is None or old_newest != newest:
+    before = (previous.select("as_of", "mean_duration").first()
+              if previous is not None else None)
+    moved = before is None or (before["as_of"], before["mean_duration"]) != \
+        (stats["as_of"], stats["mean_duration"])
+    if moved:
+        # Recency, decay weight and the share watched (relative to the mean
+        # duration) change for every user when the newest time or the mean moves.
         table = E.user_features(E.event_features(log, newest))
     else:
         added = _complete_children(spark, log_dir)[batch_id]
         touched = (spark.read.parquet(added).select("user_id")
                    .where(F.col("user_id").isNotNull()).distinct())
         redo = E.user_features(E.event_features(log, newest).join(touched, "user_id", "left_semi"))
-        keep = previous.drop("as_of").join(touched, "user_id", "left_anti")
+        keep = previous.drop("as_of", "mean_duration").join(touched, "user_id", "left_anti")
         table = keep.unionByName(redo)
-    write_version(table.withColumn("as_of", F.lit(newest).cast("long")), users_dir, batch_id)
+    write_version(table.withColumn("as_of", F.lit(newest).cast("long"))
+                  .withColumn("mean_duration", F.lit(stats["mean_duration"]).cast("double")),
+                  users_dir, batch_id)
 
 
 def start_user_feature_upserts(spark: SparkSession, source_dir: str, log_dir: str,
@@ -279,4 +288,4 @@ def start_user_feature_upserts(spark: SparkSession, source_dir: str, log_dir: st
 
 def stored_user_features(spark: SparkSession, users_dir: str) -> DataFrame | None:
     table = latest_version(spark, users_dir)
-    return None if table is None else table.drop("as_of")
+    return None if table is None else table.drop("as_of", "mean_duration")
