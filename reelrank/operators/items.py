@@ -523,3 +523,33 @@ SELECT movie_id, genres_min,
        count(*) OVER (PARTITION BY genres_min) AS total_movies_genre
 FROM j
 """
+
+PARSE_CATALOG_SQL = f"""
+SELECT id AS movie_id, name, {_sql_date('year')} AS release_date, description,
+       {_sql_date('date_publication')} AS publication_date,
+       {_sql_ids('staff')} AS staff_ids, {_sql_ids('genres')} AS genre_ids,
+       {_sql_ids('countries')} AS country_ids
+FROM movies
+"""
+
+
+def combined_text_sql(stopwords) -> str:
+    """Reference SQL for :func:`combined_text` with a given stop list."""
+    return f"""
+WITH g AS ({ITEM_GENRE_NAMES_SQL}),
+a AS ({ITEM_ACTORS_SQL}),
+d AS ({ITEM_DIRECTORS_SQL}),
+n AS ({normalize_description_sql(stopwords)})
+SELECT m.id AS movie_id,
+       concat_ws(' ', coalesce(g.genres_name, ''), coalesce(a.actors, ''),
+                 coalesce(d.director, ''), coalesce(n.description, '')) AS combined_text
+FROM movies m
+LEFT JOIN g ON g.movie_id = m.id LEFT JOIN a ON a.movie_id = m.id
+LEFT JOIN d ON d.movie_id = m.id LEFT JOIN n ON n.movie_id = m.id
+"""
+
+
+# With no deletions and no year fixes the repaired catalog is the catalog itself.
+CLEAN_CATALOG_SQL = """
+SELECT id, name, year, description, staff, date_publication, genres, countries FROM movies
+"""

@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.items import publication_parts, release_features
+from reelrank.operators.events import CLEAN_LOG_SQL, EVENT_FEATURES_SQL, REPEAT_WATCH_COUNTS_SQL
+from reelrank.operators.items import (
+    ITEM_DIRECTORS_SQL, PUBLICATION_PARTS_SQL, RELEASE_FEATURES_SQL, publication_parts,
+    release_features)
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -111,6 +114,24 @@ def duplicate_movies(movies: DataFrame, directors: DataFrame) -> DataFrame:
         .select("movie_id", "name", "group_size")
 
 
+def equal_width_bin(v, lo: float, width: float, bins: int):
+    """1-based bin of ``v`` where bin i holds ``lo+(i-1)*width <= v < lo+i*width``.
+
+    Dividing by the width can land one bin off when ``v`` sits on an edge
+    (0.29 / 0.01 is 28.999...), so the quotient's guess is checked against
+    the two edges computed exactly as the definition states and moved by
+    one when needed.  Values at the top (``v`` = ``lo+bins*width``) go to
+    the last bin.
+    """
+    guess = F.floor((v - F.lit(lo)) / F.lit(width)) + 1
+    lower = F.lit(lo) + (guess - 1) * F.lit(width)
+    upper = F.lit(lo) + guess * F.lit(width)
+    exact = (F.when(v < lower, guess - 1)
+              .when(v >= upper, guess + 1)
+              .otherwise(guess))
+    return F.least(F.greatest(exact, F.lit(1)), F.lit(bins)).cast("int")
+
+
 def numeric_histogram(spark: SparkSession, values: DataFrame, col: str, bins: int,
                       lo: float, hi: float) -> DataFrame:
     """Counts in ``bins`` equal bins over [lo, hi]; hi falls in the last bin.
@@ -119,7 +140,7 @@ def numeric_histogram(spark: SparkSession, values: DataFrame, col: str, bins: in
     """
     width = (hi - lo) / bins
     v = F.col(col)
-    b = F.least(F.floor((v - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins)).cast("int")
+    b = equal_width_bin(v, lo, width, bins)
     counts = (values.where(v.isNotNull() & ~F.isnan(v) & (v >= lo) & (v <= hi))
               .groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n")))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
@@ -141,7 +162,7 @@ def time_histogram(spark: SparkSession, log: DataFrame, bins: int = 500) -> Data
                            F.lit(0).cast("long").alias("n"))
     width = (hi - lo) / bins
     if width > 0:
-        b = F.least(F.floor((t - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins)).cast("int")
+        b = equal_width_bin(t, lo, width, bins)
     else:
         b = F.lit(bins)
     counts = (log.where(F.col("datetime").isNotNull())
@@ -214,3 +235,162 @@ def top_titles(log: DataFrame, movies: DataFrame, k: int = 100) -> DataFrame:
     top = named.orderBy(*order).limit(k)
     return top.select("movie_id", "name", "views",
                       F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"))
+
+
+# Reference SQL (DuckDB dialect) stating what the audits return.
+
+# Spark SQL type names of the DuckDB types the service tables are stored with.
+_SPARK_TYPE_NAMES = {"BIGINT": "bigint", "VARCHAR": "string", "DOUBLE": "double",
+                     "INTEGER": "int", "TIMESTAMP WITH TIME ZONE": "timestamp",
+                     "TIMESTAMP": "timestamp"}
+
+
+def column_profile_sql(tables: dict[str, list[str]]) -> str:
+    """Reference SQL for :func:`column_profile` over tables with the given columns."""
+    types = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in _SPARK_TYPE_NAMES.items())
+    parts = []
+    for name, cols in tables.items():
+        for i, c in enumerate(cols):
+            parts.append(
+                f"SELECT '{name}' AS table_name, '{c}' AS column_name, {i + 1} AS position, "
+                f"(SELECT CASE data_type {types} ELSE lower(data_type) END "
+                f" FROM information_schema.columns WHERE table_name = '{name}' "
+                f" AND column_name = '{c}') AS data_type, "
+                f"count(*) AS row_count, count(\"{c}\") AS non_null FROM {name}")
+    return ("SELECT table_name, column_name, CAST(position AS INTEGER) AS position, data_type, "
+            "CAST(row_count AS BIGINT) AS row_count, CAST(non_null AS BIGINT) AS non_null FROM ("
+            + "\nUNION ALL\n".join(parts) + ")")
+
+
+def distinct_counts_sql(tables: dict[str, list[str]]) -> str:
+    """Reference SQL for :func:`distinct_counts` (exact) over the given columns."""
+    parts = [f"SELECT '{name}' AS table_name, '{c}' AS column_name, "
+             f"CAST(count(DISTINCT \"{c}\") AS BIGINT) AS n_distinct FROM {name}"
+             for name, cols in tables.items() for c in cols]
+    return "\nUNION ALL\n".join(parts)
+
+
+TOP_REPEAT_PAIRS_SQL = """
+WITH c AS (""" + REPEAT_WATCH_COUNTS_SQL + """)
+SELECT user_id, movie_id, views,
+       CAST(row_number() OVER (ORDER BY views DESC, user_id, movie_id) AS INTEGER) AS rank
+FROM c QUALIFY rank <= 10
+"""
+
+TOP_TITLES_SQL = """
+WITH log AS (""" + CLEAN_LOG_SQL + """),
+v AS (SELECT movie_id, count(*) AS views FROM log WHERE movie_id IS NOT NULL GROUP BY movie_id)
+SELECT v.movie_id, m.name, v.views,
+       CAST(row_number() OVER (ORDER BY v.views DESC, v.movie_id) AS INTEGER) AS rank
+FROM v JOIN movies m ON m.id = v.movie_id QUALIFY rank <= 100
+"""
+
+VALUE_FREQUENCIES_SQL = """
+WITH kv AS (SELECT 'year' AS column_name, year AS value FROM movies
+            UNION ALL SELECT 'genres', genres FROM movies
+            UNION ALL SELECT 'countries', countries FROM movies),
+c AS (SELECT column_name, value, count(*) AS n FROM kv WHERE value IS NOT NULL
+      GROUP BY column_name, value)
+SELECT column_name, value, n,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS INTEGER) AS rank
+FROM c QUALIFY rank <= 40
+"""
+
+PUBLICATION_CALENDAR_SQL = """
+WITH p AS (""" + PUBLICATION_PARTS_SQL + """),
+y AS (SELECT DISTINCT year_publication FROM p),
+mo AS (SELECT DISTINCT month_publication FROM p),
+c AS (SELECT year_publication, month_publication, count(*) AS n FROM p
+      GROUP BY year_publication, month_publication)
+SELECT y.year_publication, mo.month_publication, CAST(coalesce(c.n, 0) AS BIGINT) AS movies
+FROM y CROSS JOIN mo
+LEFT JOIN c ON c.year_publication = y.year_publication AND c.month_publication = mo.month_publication
+"""
+
+DUPLICATE_LOG_IDS_SQL = """
+SELECT id, datetime, user_id, movie_id, duration, count(*) OVER (PARTITION BY id) AS copies
+FROM watch_log QUALIFY copies > 1
+"""
+
+DUPLICATE_MOVIES_SQL = """
+WITH d AS (""" + ITEM_DIRECTORS_SQL + """),
+m AS (SELECT mv.id AS movie_id, mv.name, mv.countries, mv.genres, d.director
+      FROM movies mv LEFT JOIN d ON d.movie_id = mv.id)
+SELECT movie_id, name, count(*) OVER (PARTITION BY name, countries, genres, director) AS group_size
+FROM m QUALIFY group_size > 1
+"""
+
+
+def _histogram_sql(values_sql: str, bins: int, lo: float, hi: float) -> str:
+    """Bins defined by comparisons: lo+(i-1)*w <= v < lo+i*w, and v = hi in the last bin."""
+    return f"""
+WITH v AS ({values_sql}),
+grid AS (SELECT CAST(range AS INTEGER) AS bin,
+                {lo!r} + (range - 1) * (({hi!r} - {lo!r}) / {bins}) AS lower,
+                {lo!r} + range * (({hi!r} - {lo!r}) / {bins}) AS upper
+         FROM range(1, {bins + 1})),
+hit AS (SELECT grid.bin, count(*) AS n FROM v JOIN grid
+        ON (v.x >= grid.lower AND v.x < grid.upper) OR (v.x = {hi!r} AND grid.bin = {bins})
+        WHERE v.x >= {lo!r} AND v.x <= {hi!r} GROUP BY grid.bin)
+SELECT grid.bin, CAST(grid.lower AS DOUBLE) AS lower, CAST(grid.upper AS DOUBLE) AS upper,
+       CAST(coalesce(hit.n, 0) AS BIGINT) AS n
+FROM grid LEFT JOIN hit ON hit.bin = grid.bin
+"""
+
+
+DURATION_HISTOGRAM_SQL = _histogram_sql(
+    "SELECT duration AS x FROM (" + CLEAN_LOG_SQL + ") WHERE duration IS NOT NULL",
+    100, 0.0, 20000.0)
+
+WATCHED_PCT_HISTOGRAM_SQL = _histogram_sql(
+    "SELECT watched_pct AS x FROM (" + EVENT_FEATURES_SQL + ") WHERE watched_pct IS NOT NULL",
+    100, 0.0, 1.0)
+
+TIME_HISTOGRAM_SQL = """
+WITH log AS (""" + CLEAN_LOG_SQL + """),
+b AS (SELECT min(epoch_us(datetime)) AS lo, max(epoch_us(datetime)) AS hi FROM log),
+grid AS (SELECT CAST(range AS INTEGER) AS bin,
+                b.lo + (range - 1) * ((b.hi - b.lo) / 500.0) AS lower,
+                b.lo + range * ((b.hi - b.lo) / 500.0) AS upper
+         FROM range(1, 501), b),
+hit AS (SELECT grid.bin, count(*) AS n FROM log, b, grid
+        WHERE log.datetime IS NOT NULL
+          AND ((epoch_us(log.datetime) >= grid.lower AND epoch_us(log.datetime) < grid.upper)
+               OR (epoch_us(log.datetime) = b.hi AND grid.bin = 500))
+        GROUP BY grid.bin)
+SELECT grid.bin, make_timestamp(CAST(floor(grid.lower) AS BIGINT)) AS bin_start,
+       CAST(coalesce(hit.n, 0) AS BIGINT) AS n
+FROM grid LEFT JOIN hit ON hit.bin = grid.bin
+"""
+
+SORTED_PREVIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY name ASC NULLS LAST, id) AS INTEGER) AS position,
+       id, name, year
+FROM movies QUALIFY position <= 5
+"""
+
+CATALOG_COVERAGE_SQL = """
+WITH l AS (SELECT DISTINCT movie_id AS mid FROM watch_log WHERE movie_id IS NOT NULL),
+c AS (SELECT DISTINCT id AS mid FROM movies),
+b AS (SELECT l.mid AS lm, c.mid AS cm FROM l FULL OUTER JOIN c ON l.mid = c.mid),
+s AS (SELECT count(*) FILTER (WHERE lm IS NOT NULL AND cm IS NOT NULL) AS n_both,
+             count(*) FILTER (WHERE cm IS NULL) AS n_log,
+             count(*) FILTER (WHERE lm IS NULL) AS n_cat, count(*) AS total FROM b)
+SELECT 'both' AS category, CAST(n_both AS BIGINT) AS movies, 100.0 * n_both / total AS pct FROM s
+UNION ALL SELECT 'log_only', CAST(n_log AS BIGINT), 100.0 * n_log / total FROM s
+UNION ALL SELECT 'catalog_only', CAST(n_cat AS BIGINT), 100.0 * n_cat / total FROM s
+"""
+
+OUT_OF_RANGE_ROWS_SQL = """
+WITH log AS (""" + CLEAN_LOG_SQL + """),
+r AS (""" + RELEASE_FEATURES_SQL + """)
+SELECT 'watch_log' AS table_name, id, duration AS value FROM log WHERE duration > 20000
+UNION ALL
+SELECT 'movies', movie_id, CAST(release_year AS DOUBLE) FROM r WHERE release_year < 1924
+"""
+
+MISSING_VALUE_ROWS_SQL = """
+SELECT id AS movie_id, 'year' AS column_name FROM movies WHERE year IS NULL
+UNION ALL SELECT id, 'countries' FROM movies WHERE countries IS NULL
+UNION ALL SELECT id, 'description' FROM movies WHERE description IS NULL
+"""

@@ -17,6 +17,19 @@ from reelrank.streaming import watch_stream as WS
 
 LOG_FILE = "watch_log.parquet"
 
+# Reference SQL (DuckDB dialect) for the state each stream reaches after the
+# whole log has arrived; the other streams end equal to their batch jobs.
+STREAM_ITEM_WATCH_COUNTS_SQL = """
+SELECT movie_id, count(DISTINCT id) FILTER (WHERE user_id IS NOT NULL) AS views
+FROM watch_log WHERE movie_id IS NOT NULL GROUP BY movie_id
+"""
+
+STREAM_DAILY_WATCH_VOLUME_SQL = """
+SELECT CAST(timezone('UTC', datetime) AS DATE) AS day, count(DISTINCT id) AS views,
+       count(DISTINCT user_id) AS users
+FROM watch_log WHERE datetime IS NOT NULL GROUP BY 1
+"""
+
 
 def _dirs(spark: SparkSession, name: str, *parts: str) -> list[str]:
     base = fresh_location(spark, name)

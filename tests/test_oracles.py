@@ -3,10 +3,14 @@
 import pytest
 
 from reelrank.functions.text import default_stopwords
-from reelrank.operators import candidates, events, factors, items, popularity
-from reelrank.plans import jobs, service
+from reelrank.operators import (candidates, events, factors, items, popularity, profiling, ranker,
+                                similarity)
+from reelrank.plans import jobs, service, streams
+from reelrank.sources.tables import SCHEMAS
 from reelrank.testing import diff, duckdb_connection, duckdb_rows, same_rows, spark_rows
 
+_TEXTS_SQL = items.combined_text_sql(default_stopwords())
+
 CASES = {
     "release_features": (jobs.release_features, items.RELEASE_FEATURES_SQL),
     "publication_parts": (jobs.publication_parts, items.PUBLICATION_PARTS_SQL),
@@ -51,6 +55,43 @@ CASES = {
     "time_split_labels": (jobs.time_split_labels, candidates.TIME_SPLIT_LABELS_SQL),
     "interaction_matrix": (service.interaction_matrix, factors.INTERACTION_MATRIX_SQL),
     "index_ids": (service.index_ids, factors.INDEX_IDS_SQL),
+    "parse_catalog": (jobs.parse_catalog, items.PARSE_CATALOG_SQL),
+    "combined_text": (jobs.combined_text, _TEXTS_SQL),
+    "clean_catalog": (jobs.clean_catalog, items.CLEAN_CATALOG_SQL),
+    "top_repeat_pairs": (jobs.top_repeat_pairs, profiling.TOP_REPEAT_PAIRS_SQL),
+    "top_titles": (jobs.top_titles, profiling.TOP_TITLES_SQL),
+    "column_profile": (jobs.column_profile, profiling.column_profile_sql(
+        {t: [f.name for f in schema.fields] for t, schema in SCHEMAS.items()})),
+    "distinct_counts": (jobs.distinct_counts, profiling.distinct_counts_sql(
+        {t: [f.name for f in SCHEMAS[t].fields] for t in ("watch_log", "movies")})),
+    "value_frequencies": (jobs.value_frequencies, profiling.VALUE_FREQUENCIES_SQL),
+    "publication_calendar": (jobs.publication_calendar, profiling.PUBLICATION_CALENDAR_SQL),
+    "duplicate_log_ids": (jobs.duplicate_log_ids, profiling.DUPLICATE_LOG_IDS_SQL),
+    "duplicate_movies": (jobs.duplicate_movies, profiling.DUPLICATE_MOVIES_SQL),
+    "duration_histogram": (jobs.duration_histogram, profiling.DURATION_HISTOGRAM_SQL),
+    "watched_pct_histogram": (jobs.watched_pct_histogram, profiling.WATCHED_PCT_HISTOGRAM_SQL),
+    "time_histogram": (jobs.time_histogram, profiling.TIME_HISTOGRAM_SQL),
+    "sorted_preview": (jobs.sorted_preview, profiling.SORTED_PREVIEW_SQL),
+    "catalog_coverage": (jobs.catalog_coverage, profiling.CATALOG_COVERAGE_SQL),
+    "out_of_range_rows": (jobs.out_of_range_rows, profiling.OUT_OF_RANGE_ROWS_SQL),
+    "missing_value_rows": (jobs.missing_value_rows, profiling.MISSING_VALUE_ROWS_SQL),
+    "tfidf": (jobs.tfidf, similarity.tfidf_sql(_TEXTS_SQL)),
+    "anchor_similarity": (jobs.anchor_similarity, similarity.anchor_similarity_sql(
+        _TEXTS_SQL, events.LAST_EVENTS_SQL, events.WARM_USERS_SQL)),
+    "recent_item_similarity": (jobs.recent_item_similarity, similarity.recent_item_similarity_sql(
+        _TEXTS_SQL, events.LAST_EVENTS_SQL, candidates.DEDUPE_CANDIDATES_SQL)),
+    "encode_labels": (jobs.encode_labels, ranker.ENCODE_LABELS_SQL),
+    "impute_mode": (jobs.impute_mode, ranker.IMPUTE_MODE_SQL),
+    "recommend_by_candidate_rank": (jobs.recommend_by_candidate_rank,
+                                    popularity.RECOMMEND_BY_CANDIDATE_RANK_SQL),
+    "popular_recall_at_k": (jobs.popular_recall_at_k, popularity.POPULAR_RECALL_AT_K_SQL),
+    "stream_ingest_watch_log": (streams.stream_ingest_watch_log, events.CLEAN_LOG_SQL),
+    "stream_item_watch_counts": (streams.stream_item_watch_counts,
+                                 streams.STREAM_ITEM_WATCH_COUNTS_SQL),
+    "stream_daily_watch_volume": (streams.stream_daily_watch_volume,
+                                  streams.STREAM_DAILY_WATCH_VOLUME_SQL),
+    "stream_popular_items": (streams.stream_popular_items, popularity.POPULAR_ITEMS_SQL),
+    "upsert_user_features": (streams.upsert_user_features, events.USER_FEATURES_SQL),
 }
 
 
