@@ -182,6 +182,15 @@ def combined_text(movies: DataFrame, staff: DataFrame, genres: DataFrame,
     parts = (item_genre_names(movies, genres)
              .join(item_people(movies, staff), "movie_id")
              .join(normalize_description(movies, stopwords), "movie_id"))
+    return combined_text_of(parts)
+
+
+def combined_text_of(parts: DataFrame) -> DataFrame:
+    """Join the genres_name, actors, director and description columns of ``parts``.
+
+    ``parts`` may be the item feature table, which already holds the four
+    cleaned texts, so content vectors need not clean the catalog again.
+    """
     text = F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit(""))
                               for c in ("genres_name", "actors", "director", "description")])
     return parts.select("movie_id", text.alias("combined_text"))

@@ -112,12 +112,14 @@ def generate_candidates(spark: SparkSession, data_dir: str, n: int = 100) -> Dat
 def _feature_tables(log: DataFrame, raw_log: DataFrame, inp: Inputs, cands: DataFrame):
     """User, item and similarity features computed from one (possibly cut) log."""
     newest = newest_micros(raw_log)
-    users = E.user_features(E.event_features(log, newest))
-    items = I.item_features(log, inp.movies, inp.table("staff"), inp.table("genres"), newest,
-                            default_stopwords())
-    texts = I.combined_text(inp.movies, inp.table("staff"), inp.table("genres"),
-                            default_stopwords())
-    sims = S.recent_item_similarity(cands, E.last_events(log, 2), S.tfidf(texts))
+    # User and item features are written once: the item table feeds both
+    # the pair rows and, through its cleaned text columns, content vectors.
+    users = store_table(E.user_features(E.event_features(log, newest)), "pair_user_features")
+    items = store_table(I.item_features(log, inp.movies, inp.table("staff"),
+                                        inp.table("genres"), newest, default_stopwords()),
+                        "pair_item_features")
+    sims = S.recent_item_similarity(cands, E.last_events(log, 2),
+                                    S.tfidf(I.combined_text_of(items)))
     return users, items, sims
 
 
@@ -136,11 +138,16 @@ def train_ranker(inp: Inputs, holdout_days: int = 14, seed: int = 42, **params)
         return _FITTED[key]
     cut = F.timestamp_micros(F.lit(E.recent_cutoff_micros(inp.newest, holdout_days)))
     early_raw = inp.raw_log.where(F.col("datetime") < cut)
-    early = E.clean_log(early_raw)
-    cands = C.dedupe_candidates(inp.candidates)
-    labels = C.time_split_labels(cands, inp.log, inp.newest, holdout_days)
-    warm = E.warm_users(early_raw, 3)
-    labels = labels.join(warm.select("user_id"), "user_id", "left_semi")
+    # The cut log, the candidates, the warm users and the labels feed many
+    # branches (user, item and similarity features, balancing counts, the
+    # split); each is written once and read back, so no branch repeats the
+    # deduplicating shuffles and the lineage restarts from storage.
+    early = store_table(E.clean_log(early_raw), "ranker_early_log")
+    cands = store_table(C.dedupe_candidates(inp.candidates), "ranker_candidates")
+    warm = store_table(E.warm_users(early, 3), "ranker_warm_users")
+    labels = store_table(
+        C.time_split_labels(cands, inp.log, inp.newest, holdout_days)
+        .join(warm.select("user_id"), "user_id", "left_semi"), "ranker_labels")
     pos = labels.where(F.col("target") == 1)
     neg = C.balance_negatives(pos, labels.where(F.col("target") == 0), 1.0, seed)
     rows = C.labelled_pairs(pos, neg, C.split_by_user(warm, 0.2, 1))
@@ -219,14 +226,19 @@ def recommend_all(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     inp = Inputs(spark, data_dir)
     clean = store_table(inp.log, "watch_log_clean")
     events = store_table(E.event_features(clean, inp.newest), "event_features")
-    store_table(E.user_features(events), "user_features")
-    store_table(I.item_features(clean, inp.movies, inp.table("staff"), inp.table("genres"),
-                                inp.newest, default_stopwords()), "item_features")
+    users = store_table(E.user_features(events), "user_features")
+    items = store_table(I.item_features(clean, inp.movies, inp.table("staff"),
+                                        inp.table("genres"), inp.newest, default_stopwords()),
+                        "item_features")
     generate_candidates(spark, data_dir)
     run = train_ranker(inp)
-    cands = C.dedupe_candidates(inp.candidates)
-    scored = R.score(R.load_model(run.model_path), pair_features(spark, data_dir),
-                     ["user_id", "movie_id"])
+    # Serving features come from the tables just written, not recomputed.
+    cands = store_table(C.dedupe_candidates(inp.candidates), "serving_candidates")
+    sims = S.recent_item_similarity(cands, E.last_events(clean, 2),
+                                    S.tfidf(I.combined_text_of(items)))
+    rows = R.pair_features(cands, users, items, sims).select(
+        "user_id", "movie_id", *R.MODEL_FEATURES)
+    scored = R.score(R.load_model(run.model_path), rows, ["user_id", "movie_id"])
     ranked = rank_by_probability(scored, cands, k)
     pool = P.popular_items(inp.raw_log, 30, 20, inp.newest)
     fallback = P.recommend_popular_unseen(P.fallback_users(inp.raw_log, inp.table("candidates")),
