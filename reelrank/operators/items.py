@@ -11,7 +11,7 @@ at most 366 rows per movie.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.calendar import novelty_bucket, parse_date_text
@@ -226,20 +226,36 @@ def item_daily_watches(log: DataFrame, movies: DataFrame, newest: int, days: int
                     F.coalesce("watches", F.lit(0)).cast("long").alias("watches")))
 
 
-def _day_counts(log: DataFrame) -> DataFrame:
+# Day axes for viewing-timing features: day of the year (wraps at New Year,
+# so differences across it can be negative) or days since 1970-01-01.
+DAY_AXES = ("day_of_year", "epoch_day")
+
+
+def _day_number(c: Column, axis: str) -> Column:
+    if axis == "day_of_year":
+        return F.dayofyear(c)
+    if axis == "epoch_day":
+        return F.unix_date(F.to_date(c))
+    raise ValueError(f"axis must be one of {DAY_AXES}, got {axis!r}")
+
+
+def _day_counts(log: DataFrame, axis: str = "day_of_year") -> DataFrame:
     return (log.where(F.col("movie_id").isNotNull() & F.col("datetime").isNotNull())
-            .groupBy("movie_id", F.dayofyear("datetime").alias("doy"))
+            .groupBy("movie_id", _day_number(F.col("datetime"), axis).alias("doy"))
             .agg(F.count(F.lit(1)).alias("c")))
 
 
-def item_watch_timing(log: DataFrame, movies: DataFrame, newest: int) -> DataFrame:
-    """Exact nearest-rank day-of-year quantiles and spread of each movie's events.
+def item_watch_timing(log: DataFrame, movies: DataFrame, newest: int,
+                      axis: str = "day_of_year") -> DataFrame:
+    """Exact nearest-rank day quantiles and spread of each movie's events.
 
     q_p is the value at sorted 0-based position rint(p * (n - 1)), found as
     the first day whose running count exceeds that position.  The standard
-    deviation is the sample one, from the same per-day counts.
+    deviation is the sample one, from the same per-day counts.  ``axis``
+    numbers the days by day of year (the feature as trained) or by days
+    since the epoch, which keeps differences non-negative across New Year.
     """
-    days = _day_counts(log)
+    days = _day_counts(log, axis)
     w_all = Window.partitionBy("movie_id")
     w_run = w_all.orderBy("doy").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = (days.withColumn("n", F.sum("c").over(w_all))
@@ -252,7 +268,7 @@ def item_watch_timing(log: DataFrame, movies: DataFrame, newest: int) -> DataFra
         F.min(F.when(F.col("cum") > pos50, F.col("doy"))).alias("q50"),
         F.sqrt(F.try_divide(F.sum(F.col("c") * (F.col("doy") - F.col("mean")) ** 2),
                             F.first("n") - 1)).alias("std"))
-    return _timing_output(movies, stats, newest)
+    return _timing_output(movies, stats, newest, axis)
 
 
 def approx_watch_timing(log: DataFrame, movies: DataFrame, newest: int,
@@ -272,8 +288,9 @@ def approx_watch_timing(log: DataFrame, movies: DataFrame, newest: int,
     return _timing_output(movies, stats, newest)
 
 
-def _timing_output(movies: DataFrame, stats: DataFrame, newest: int) -> DataFrame:
-    last_doy = F.dayofyear(F.timestamp_micros(F.lit(newest)))
+def _timing_output(movies: DataFrame, stats: DataFrame, newest: int,
+                   axis: str = "day_of_year") -> DataFrame:
+    last_doy = _day_number(F.timestamp_micros(F.lit(newest)), axis)
     return (_catalog_ids(movies).join(stats, "movie_id", "left")
             .select("movie_id",
                     F.coalesce(last_doy - F.col("q95"), F.lit(0)).cast("int")

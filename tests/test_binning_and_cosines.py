@@ -58,3 +58,27 @@ def test_cosines_equal_brute_force(spark):
         want = sum(w * vb[t] for t, w in va.items() if t in vb)
         assert math.isclose(got[(a, b)], want, abs_tol=1e-12), (a, b)
     assert math.isclose(got[(1, 1)], 1.0) and got[(2, 9)] == 0.0
+
+
+def test_epoch_day_axis_crosses_new_year(spark):
+    import datetime as dt
+    import statistics
+
+    from reelrank.functions.calendar import newest_micros
+    from reelrank.operators.items import item_watch_timing
+
+    days = ["2022-12-25", "2022-12-30", "2022-12-31", "2023-01-01", "2023-01-02", "2023-01-02"]
+    log = spark.createDataFrame(
+        [(i, dt.datetime.fromisoformat(d + "T10:00:00"), 1, 7, 60.0) for i, d in enumerate(days)],
+        "id bigint, datetime timestamp, user_id bigint, movie_id bigint, duration double")
+    movies = spark.createDataFrame([(7,), (8,)], "id bigint")
+    newest = newest_micros(log)
+    got = {r["movie_id"]: r for r in item_watch_timing(log, movies, newest, "epoch_day").collect()}
+    epoch = sorted((dt.date.fromisoformat(d) - dt.date(1970, 1, 1)).days for d in days)
+    last = epoch[-1]
+    assert got[7]["watch_ts_quantile_95_diff"] == last - epoch[round(0.95 * (len(epoch) - 1))]
+    assert got[7]["watch_ts_median_diff"] == last - epoch[round(0.5 * (len(epoch) - 1))]
+    assert abs(got[7]["watch_ts_std"] - statistics.stdev(epoch)) < 1e-9
+    assert got[8]["watch_ts_median_diff"] == 0 and got[8]["watch_ts_std"] == 0.0
+    by_doy = {r["movie_id"]: r for r in item_watch_timing(log, movies, newest).collect()}
+    assert by_doy[7]["watch_ts_quantile_95_diff"] < 0 <= got[7]["watch_ts_quantile_95_diff"]
