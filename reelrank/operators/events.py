@@ -43,20 +43,24 @@ def distinct_events(raw: DataFrame, *cols: str) -> DataFrame:
     return raw.select(*keep).dropDuplicates(["id"])
 
 
-def event_features(log: DataFrame, newest: int | None = None) -> DataFrame:
+def event_features(log: DataFrame, newest: int | None = None, tz: str = "UTC") -> DataFrame:
     """Per-event features of a cleaned log (one row per id).
 
     ``watched_pct``: duration over the mean non-null duration, rounded to two
     places with halves to even, capped at 1, 0 when undefined.  ``weekday``
     (Monday 0), ``is_weekend``, ``recency`` (whole days before the newest
     event) and ``date_weight`` = 1 / (recency + 1), all NULL without a time.
+    ``weekday`` and ``is_weekend`` are read on the wall clock of time zone
+    ``tz`` (an IANA name such as ``Europe/Moscow``); recency counts elapsed
+    days and does not depend on it.
     """
     mean = log.select(F.avg("duration")).scalar()
     newest_us = F.lit(newest) if newest is not None else \
         log.select(F.max(F.unix_micros("datetime"))).scalar()
     ratio = F.try_divide(F.col("duration"), mean)
     pct = F.least(F.coalesce(F.rint(ratio * 100) / 100, F.lit(0.0)), F.lit(1.0))
-    weekday = F.weekday("datetime")
+    local = F.col("datetime") if tz == "UTC" else F.from_utc_timestamp("datetime", tz)
+    weekday = F.weekday(local)
     recency = F.floor((newest_us - F.unix_micros("datetime")) / F.lit(MICROS_PER_DAY)).cast("int")
     return (log.withColumn("watched_pct", pct)
                .withColumn("weekday", weekday)

@@ -82,3 +82,19 @@ def test_epoch_day_axis_crosses_new_year(spark):
     assert got[8]["watch_ts_median_diff"] == 0 and got[8]["watch_ts_std"] == 0.0
     by_doy = {r["movie_id"]: r for r in item_watch_timing(log, movies, newest).collect()}
     assert by_doy[7]["watch_ts_quantile_95_diff"] < 0 <= got[7]["watch_ts_quantile_95_diff"]
+
+
+def test_weekday_follows_the_requested_time_zone(spark):
+    import datetime as dt
+
+    from reelrank.operators.events import event_features
+
+    # Sunday 23:30 UTC is already Monday 02:30 in Moscow (UTC+3).
+    log = spark.createDataFrame(
+        [(1, dt.datetime(2023, 1, 1, 23, 30), 1, 7, 60.0)],
+        "id bigint, datetime timestamp, user_id bigint, movie_id bigint, duration double")
+    utc = event_features(log).first()
+    moscow = event_features(log, tz="Europe/Moscow").first()
+    assert (utc["weekday"], utc["is_weekend"]) == (6, True)
+    assert (moscow["weekday"], moscow["is_weekend"]) == (0, False)
+    assert utc["recency"] == moscow["recency"] == 0
