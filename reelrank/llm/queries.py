@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import mixing, packing
+from reelrank.llm import language, mixing, packing, quality
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +29,19 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mixture by source weight takes of every document."""
     return mixing.mix_sizes(documents(spark, data_dir)).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality verdict for every document, learned from the labelled ones."""
+    docs = documents(spark, data_dir)
+    judges = quality.fit_judges(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return quality.judge_documents(docs, judges)
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three of four folds."""
+    docs = documents(spark, data_dir)
+    held_out = language.in_fold(4, 2)
+    model = language.fit_languages(docs.where(~held_out))
+    return language.identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
