@@ -29,26 +29,36 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.textblocks import TextBlock, map_text
+from reelrank.llm.textblocks import TextBlock, Words, map_text, sums
 from reelrank.sources.sinks import store_table
 
 CAPACITY = 4096
 END_ID = 1
 CACHED_WORDS = 400_000
 
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
+_UNCERTAIN = np.zeros(256, dtype=bool)
+_UNCERTAIN[[ord("'"), 0xC2, *range(0xC4, 256)]] = True
+
 
 class WordTokenizer:
     """Token ids of whole texts, computed once per distinct word.
 
-    Right for tokenizers whose tokens never cross white space: a text's ids are
-    then the ids of its words in order.  The cache is emptied when it is full.
+    Right for vocabularies that ignore letter case and whose tokens never cross
+    white space or the border of a letter run (an apostrophe's short forms
+    excepted): a text's ids are then the ids of its runs in order.  The cache is
+    emptied when it is full.
     """
 
+    SEPARATOR = " \x01 "
+
     def __init__(self, path: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.end_id = end_id
+        self.border = self._ids(self.SEPARATOR)
         self._reset()
 
     def _reset(self) -> None:
@@ -57,41 +67,75 @@ class WordTokenizer:
         self.starts = np.zeros(1, dtype=np.int64)
         self.lengths = np.ones(1, dtype=np.int64)
 
+    def _ids(self, text: str) -> np.ndarray:
+        coded = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(coded[0].ids, dtype=np.uint32)
+
     def _learn(self, words: list[bytes]) -> None:
-        if not words:
-            return
-        coded = [e.ids for e in self.tokenizer.encode_batch_fast(
-            [w.decode("utf-8", "replace") for w in words], add_special_tokens=False)]
-        lengths = np.array([len(c) for c in coded], dtype=np.int64)
-        flat = np.fromiter((i for c in coded for i in c), dtype=np.uint32, count=lengths.sum())
-        first = len(self.ids) + np.cumsum(lengths) - lengths
+        """Encode new words, many at a time with a separator between them."""
+        plain = [w for w in words if b"\x01" not in w]
+        for group in [plain[i:i + 5000] for i in range(0, len(plain), 5000)]:
+            ids = self._ids(self.SEPARATOR.join([str(w, "utf-8", "replace") for w in group]))
+            border = ids == self.border[0]
+            ends = np.append(np.flatnonzero(border), len(ids)) - np.arange(len(group))
+            self._store(group, ids[~border], np.diff(ends, prepend=0))
+        for word in words if len(plain) < len(words) else []:
+            if b"\x01" in word:
+                ids = self._ids(str(word, "utf-8", "replace"))
+                self._store([word], ids, np.array([len(ids)]))
+
+    def _store(self, words: list[bytes], ids: np.ndarray, lengths: np.ndarray) -> None:
         self.known.update(zip(words, range(len(self.lengths), len(self.lengths) + len(words))))
-        self.ids = np.concatenate([self.ids, flat])
-        self.starts = np.concatenate([self.starts, first])
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block, an end id after each text, and each text's bounds."""
-        words = block.find_words()
-        # A word with the white space after it has the word's ids, and such spans
-        # lie side by side, so Arrow reads them in place.
+        special = b"<|" in block.data.tobytes()
+        words = block.find_words(lower=not special)
+        runs = _letter_runs(words, special)
+        first = np.searchsorted(runs, block.offsets)
+        # A run with the white space after it has the run's ids, and such spans lie
+        # side by side, so Arrow reads them in place.
         spans = pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), len(words),
-            [None, pa.py_buffer(np.append(words.starts, len(block.data)).astype(np.int64)),
-             pa.py_buffer(np.ascontiguousarray(block.data))])
+            pa.large_binary(), len(runs),
+            [None, pa.py_buffer(np.append(runs, len(block.data)).astype(np.int64)),
+             pa.py_buffer(np.ascontiguousarray(words.data))])
         coded = spans.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > CACHED_WORDS:
             self._reset()
         self._learn([w for w in distinct if w not in self.known])
         index = np.fromiter((self.known[w] for w in distinct), dtype=np.int64, count=len(distinct))
-        per_word = np.insert(index[coded.indices.to_numpy()], words.first[1:], 0)  # 0: end id
-        lengths = self.lengths[per_word]
+        per_run = np.insert(index[coded.indices.to_numpy()], first[1:], 0)  # 0: end id
+        lengths = self.lengths[per_run]
         ends = np.cumsum(lengths)
-        ids = self.ids[np.repeat(self.starts[per_word] - ends + lengths, lengths)
+        ids = self.ids[np.repeat(self.starts[per_run] - ends + lengths, lengths)
                        + np.arange(ends[-1])]
-        text_ends = ends[words.first[1:] + np.arange(block.n)]
-        return ids, np.concatenate([[0], text_ends])
+        return ids, np.concatenate([[0], ends[first[1:] + np.arange(block.n)]])
+
+
+def _letter_runs(words: Words, special: bool) -> np.ndarray:
+    """Starts of words and, inside plain words, of runs of letters and of others.
+
+    Plain words hold no apostrophe, no special token and, beyond ASCII, only
+    letters from U+00C0 to U+00FF.
+    """
+    data, letter = words.data, _LETTER[words.data]
+    change = np.zeros(len(data), dtype=bool)
+    change[1:] = (letter[1:] != letter[:-1]) & words.filled[1:] & words.filled[:-1]
+    odd = _UNCERTAIN[data]
+    odd[1:] |= (data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7))
+    if special:
+        odd |= data == ord("|")
+    at = np.flatnonzero(change)
+    word = np.searchsorted(words.starts, at, side="right") - 1
+    plain = sums(odd, np.stack([words.starts, words.ends], 1).ravel())[::2] == 0
+    change[:] = False
+    change[words.starts] = True
+    change[at[plain[word]]] = True
+    return np.flatnonzero(change)
 
 
 class CapacityTree:

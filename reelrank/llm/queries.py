@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import language, mixing, packing, quality
+from reelrank.llm import language, mixing, neardup, packing, quality
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +45,9 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit_languages(docs.where(~held_out))
     return language.identify_languages(docs, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near copies of every document, on two-word shingles."""
+    found = neardup.near_duplicates(documents(spark, data_dir), width=2)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
