@@ -58,10 +58,13 @@ def margins(block: TextBlock, weights: np.ndarray, bias: np.ndarray, grams: tupl
 
 
 def sample_rows(labelled: DataFrame, label: str, per_label: int, seed: int) -> DataFrame:
-    """At most ``per_label`` rows of each label, chosen by a seeded hash of doc_id."""
+    """At most ``per_label`` rows of each label, chosen by a seeded hash of doc_id.
+
+    The sample is bounded, so joins with it broadcast it and leave texts in place.
+    """
     order = Window.partitionBy(label).orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-    return (labelled.withColumn("__nth", F.row_number().over(order))
-            .where(F.col("__nth") <= per_label).drop("__nth"))
+    return F.broadcast(labelled.withColumn("__nth", F.row_number().over(order))
+                       .where(F.col("__nth") <= per_label).drop("__nth"))
 
 
 class Sample:

@@ -9,7 +9,7 @@ Instead of all pairs of a band's bucket, each member is first compared with the
 bucket's centre, the class that falls into the most crowded buckets.  Links found
 so join almost all of a group of near copies.  Members that are still apart from
 others of their bucket are then compared with all of them, in blocks of
-signatures, so no link is lost, and only pairs that pass leave a block.
+signatures, so no link is lost, and only linked pairs leave a block.
 
 A comparison reads the signatures batch by batch.  After each batch it drops the
 pair if, given the agreements so far, the similarity reaches the threshold with
@@ -39,7 +39,7 @@ BANDS, ROWS = 24, 4
 HASHES = BANDS * ROWS
 BATCH = 32
 MISS = 1e-6
-CHUNK = 256
+CHUNK = 512
 
 _KEYS = np.random.default_rng(17).integers(1, 1 << 63, HASHES, dtype=np.uint64) | np.uint64(1)
 
@@ -112,31 +112,64 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype="<u4").reshape(-1, HASHES)
 
 
-def centre_pairs(members: DataFrame, signs: DataFrame, needed: dict[int, int]) -> DataFrame:
-    """Pairs of a bucket's centre and a member that pass on their signatures."""
-    def work(batches):
+def candidate_sets(members: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """(id, keys): the full shingle set of every class that has a candidate.
+
+    Candidates grow with the corpus, so the join shuffles at every size.
+    """
+    def sets(rows: pa.RecordBatch, block: TextBlock) -> pa.RecordBatch:
+        keys, bounds = shingle_sets(block, width)
+        return pa.RecordBatch.from_pydict({
+            "id": rows.column("id"), "keys": pa.array(
+                [keys[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())})
+
+    ids = members.select("id").distinct().hint("merge")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id")
+    return map_text(texts.dropDuplicates(["id"]), sets, "id long, keys binary")
+
+
+def centre_links(members: DataFrame, signs: DataFrame, sets: DataFrame, needed: dict[int, int],
+                 percent: int) -> DataFrame:
+    """Linked pairs of a bucket's centre and another member."""
+    def prune(batches):
         for rows in batches:
             keep = passing(_matrix(rows.column("sign_a")), _matrix(rows.column("sign_b")), needed)
             yield rows.take(pa.array(keep)).select(["a", "b"])
 
-    crowd = members.groupBy("band", "hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    def verify(batches):
+        for rows in batches:
+            keep = []
+            for i, (a, b) in enumerate(zip(rows.column("keys_a"), rows.column("keys_b"))):
+                a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (a, b))
+                shared = (a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b).sum()
+                if 100 * shared >= percent * (len(a) + len(b) - shared):
+                    keep.append(i)
+            yield rows.take(pa.array(keep, pa.int64())).select(["a", "b"])
+
+    crowd = members.groupBy("band", "hash").agg(F.count(F.lit(1)).alias("n"))
     busy = members.join(crowd, ["band", "hash"])
     fame = busy.groupBy("id").agg(F.sum("n").alias("fame"))
     centres = busy.join(fame, "id").groupBy("band", "hash").agg(
         F.min_by("id", F.struct(-F.col("fame"), F.col("id"))).alias("a"))
     pairs = (busy.join(centres, ["band", "hash"]).where("id != a")
-             .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
-    both = (pairs.join(signs.select(F.col("id").alias("a"), F.col("signature").alias("sign_a")), "a")
-            .join(signs.select(F.col("id").alias("b"), F.col("signature").alias("sign_b")), "b"))
-    return both.mapInArrow(work, "a long, b long")
+             .select("a", F.col("id").alias("b")).distinct())
+    side = [signs.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"),
+                         F.col("signature").alias(f"sign_{x}")) for x in "ab"]
+    alike = (pairs.join(side[0], "a").join(side[1], "b")
+             .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
+    left = store_table(alike.mapInArrow(prune, "a long, b long"), "neardup_pairs")
+    return (left.join(sets.toDF("b", "keys_b"), "b").join(sets.toDF("a", "keys_a"), "a")
+            .mapInArrow(verify, "a long, b long"))
 
 
-def remaining_pairs(members: DataFrame, signs: DataFrame, groups: DataFrame,
-                    needed: dict[int, int]) -> DataFrame:
-    """Pairs in different groups of one bucket that pass on their signatures.
+def remaining_links(members: DataFrame, signs: DataFrame, sets: DataFrame, groups: DataFrame,
+                    needed: dict[int, int], percent: int) -> DataFrame:
+    """Linked pairs in different groups of one bucket.
 
     In each bucket the members outside its largest group are compared with all
-    others, chunk by chunk; a chunk is a bounded number of signatures.
+    others, chunk by chunk; a chunk is a bounded number of signatures.  The
+    members of pairs that pass meet once more with their full sets.  A pair
+    counts in the first band that its signatures share.
     """
     grouped = (members.join(groups.withColumnRenamed("node", "id"), "id", "left")
                .withColumn("component", F.coalesce("component", "id")))
@@ -144,55 +177,59 @@ def remaining_pairs(members: DataFrame, signs: DataFrame, groups: DataFrame,
     mixed = parts.groupBy("band", "hash").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("size"),
         F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    open_rows = (grouped.join(mixed, ["band", "hash"]).join(signs.select("id", "signature"), "id")
+    open_rows = (grouped.join(mixed, ["band", "hash"]).join(signs, "id")
                  .withColumn("chunk", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / CHUNK))))
-    row = F.struct("id", "component", "signature")
+    row = F.struct("id", "component", "n_shingles", "signature")
     chunks = open_rows.groupBy("band", "hash", "chunk").agg(F.collect_list(row).alias("others"))
     apart = (open_rows.where("component != main").groupBy("band", "hash", "chunk")
-             .agg(F.collect_list(row).alias("apart")).drop("chunk"))
+             .agg(F.collect_list(row).alias("apart")).withColumnRenamed("chunk", "of"))
 
-    def work(batches):
+    def prune(batches):
         for rows in batches:
-            for left, right in zip(rows.column("apart"), rows.column("others")):
-                (ida, ca, sa), (idb, cb, sb) = (
-                    (x.values.field("id").to_numpy(), x.values.field("component").to_numpy(),
+            for block, band, left, right in zip(*(rows.column(c) for c in
+                                                  ("block", "band", "apart", "others"))):
+                (ida, ca, na, sa), (idb, cb, nb, sb) = (
+                    (*(x.values.field(c).to_numpy() for c in ("id", "component", "n_shingles")),
                      _matrix(x.values.field("signature"))) for x in (left, right))
-                i, j = np.nonzero(ca[:, None] != cb[None, :])
+                i, j = np.nonzero((ca[:, None] != cb) & (100 * np.minimum(na[:, None], nb)
+                                                         >= percent * np.maximum(na[:, None], nb)))
                 keep = passing(sa[i], sb[j], needed)
-                one, two = ida[i[keep]], idb[j[keep]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], ["a", "b"])
-
-    return (apart.join(chunks, ["band", "hash"]).select("apart", "others")
-            .mapInArrow(work, "a long, b long").distinct())
-
-
-def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs with 100 * |intersection| >= percent * |union| on the full sets."""
-    def sets(rows: pa.RecordBatch, block: TextBlock) -> pa.RecordBatch:
-        keys, bounds = shingle_sets(block, width)
-        return pa.RecordBatch.from_pydict({
-            "id": rows.column("id"), "keys": pa.array(
-                [keys[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())})
-
-    def work(batches):
+                i, j, before = i[keep], j[keep], ROWS * band.as_py()
+                seen = (sa[i, :before] == sb[j, :before]).reshape(len(i), band.as_py(), ROWS).all(2).any(1)
+                i, j = np.unique(i[~seen]), np.unique(j[~seen])
+                yield pa.RecordBatch.from_pydict({
+                    "block": np.full(len(i) + len(j), block.as_py()),
+                    "id": np.concatenate([ida[i], idb[j]]),
+                    "component": np.concatenate([ca[i], cb[j]]),
+                    "apart": np.arange(len(i) + len(j)) < len(i)})
+
+    def verify(batches):
         for rows in batches:
-            keep = []
-            for i, (a, b) in enumerate(zip(rows.column("keys_a"), rows.column("keys_b"))):
-                a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (a, b))
-                if 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)):
-                    at = np.searchsorted(a, b)
-                    shared = (a[np.minimum(at, len(a) - 1)] == b).sum()
-                    if 100 * shared >= percent * (len(a) + len(b) - shared):
-                        keep.append(i)
-            yield rows.take(pa.array(keep, pa.int64())).select(["a", "b"])
-
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = (docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id")
-             .dropDuplicates(["id"]))
-    found = store_table(map_text(texts, sets, "id long, keys binary"), "neardup_sets")
-    return (pairs.join(found.toDF("a", "keys_a"), "a").join(found.toDF("b", "keys_b"), "b")
-            .mapInArrow(work, "a long, b long"))
+            for members in rows.column("members"):
+                ids, component, apart = (members.values.field(c).to_numpy(zero_copy_only=False)
+                                         for c in ("id", "component", "apart"))
+                keys = [np.frombuffer(k.as_buffer(), dtype=np.uint64)
+                        for k in members.values.field("keys")]
+                size = np.array([len(k) for k in keys])
+                bounds = np.append(0, np.cumsum(size))
+                _, place = np.unique(np.concatenate(keys), return_inverse=True)
+                found = [np.zeros((2, 0), dtype=np.int64)]
+                for i in np.flatnonzero(apart):
+                    has = np.zeros(place.max() + 1, dtype=np.int64)
+                    has[place[bounds[i]:bounds[i + 1]]] = 1
+                    shared = sums(has[place], bounds)
+                    linked = ids[(100 * shared >= percent * (size + size[i] - shared))
+                                 & (component != component[i])]
+                    found.append(np.stack([np.full(len(linked), ids[i]), linked]))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.hstack(found)], ["a", "b"])
+
+    met = apart.join(chunks, ["band", "hash"]).select(
+        F.xxhash64("band", "hash", "of", "chunk").alias("block"), "band", "apart", "others")
+    near = store_table(met.mapInArrow(prune, "block long, id long, component long, apart boolean"),
+                       "neardup_blocks")
+    return (near.join(sets, "id").groupBy("block")
+            .agg(F.collect_list(F.struct("id", "component", "apart", "keys")).alias("members"))
+            .mapInArrow(verify, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -210,10 +247,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     every = signs.select("id", F.inline(bands))
     shared = every.groupBy("band", "hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = store_table(every.join(shared.drop("n"), ["band", "hash"]), "neardup_buckets")
-    links = store_table(verified(store_table(centre_pairs(members, signs, needed), "neardup_pairs"),
-                                 docs, width, percent), "neardup_links")
-    more = store_table(remaining_pairs(members, signs, components(links), needed), "neardup_pairs")
-    groups = components(links.union(verified(more, docs, width, percent)))
+    sets = store_table(candidate_sets(members, docs, width), "neardup_sets")
+    links = store_table(centre_links(members, signs, sets, needed, percent), "neardup_links")
+    more = remaining_links(members, signs, sets, components(links), needed, percent)
+    groups = components(links.union(more))
     lead = signs.drop("signature").join(groups.withColumnRenamed("node", "id"), "id", "left") \
                 .withColumn("component", F.coalesce("component", "id")).drop("id")
     filled = signed.drop("signature").where("n_shingles > 0").join(lead, same_set)

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ from reelrank.sources.sinks import store_table
 
 CAPACITY = 4096
 END_ID = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+BLOCK_BYTES = 4 << 20
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -106,8 +108,11 @@ class WordTokenizer:
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > CACHED_WORDS:
             self._reset()
-        self._learn([w for w in distinct if w not in self.known])
-        index = np.fromiter((self.known[w] for w in distinct), dtype=np.int64, count=len(distinct))
+        index = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(index < 0)
+        words_new = [distinct[i] for i in new]
+        self._learn(words_new)
+        index[new] = [self.known[w] for w in words_new]
         per_run = np.insert(index[coded.indices.to_numpy()], first[1:], 0)  # 0: end id
         lengths = self.lengths[per_run]
         ends = np.cumsum(lengths)
@@ -250,7 +255,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
 
     schema = ("doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
               + (", ids array<int>" if keep_ids else ""))
-    return map_text(docs.select(F.col("doc_id").cast("long"), "text"), pieces, schema)
+    return map_text(docs.select(F.col("doc_id").cast("long"), "text"), pieces, schema,
+                    max_bytes=BLOCK_BYTES)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,

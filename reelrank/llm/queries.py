@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import language, mixing, neardup, packing, quality
+from reelrank.llm import fingerprints, language, mixing, neardup, packing, quality
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +51,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near copies of every document, on two-word shingles."""
     found = neardup.near_duplicates(documents(spark, data_dir), width=2)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents and their likeness to an edit and a neighbour."""
+    return fingerprints.fingerprint_documents(documents(spark, data_dir))
