@@ -145,16 +145,16 @@ def mix_documents(docs: DataFrame, **settings) -> DataFrame:
     first words only, joined by single spaces (one such document per source).  Documents that the
     mixture does not take are absent.
     """
-    seed, names = settings.get("seed", 11), docs.columns
-    sized = store_table(docs.select("doc_id", "source", word_count("text").alias("size")),
-                        "mixing_sizes")
-    plan = mixing_plan(sized, **settings)
+    seed = settings.get("seed", 11)
+    rows = docs.select("doc_id", "source", "text", word_count("text").alias("size"),
+                       F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    plan = mixing_plan(store_table(rows.select("doc_id", "source", "size"), "mixing_sizes"),
+                       **settings)
     first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1),
                                        F.col("part").cast("int")), " ")
     copies = F.array_repeat(F.lit(False), F.col("epochs").cast("int"))
-    taken = apply_plan(docs.withColumn("size", word_count("text")), plan, seed)
-    return (taken.withColumn("__partial", F.explode(F.when(
-                F.col("part") > 0, F.array_append(copies, F.lit(True))).otherwise(copies)))
-            .withColumn("text", F.when(F.col("__partial") & (F.col("part") < F.col("size")),
-                                       first_words).otherwise(F.col("text")))
-            .select(*names))
+    taken = apply_plan(rows, plan, seed).withColumn("last", F.explode(F.when(
+        F.col("part") > 0, F.array_append(copies, F.lit(True))).otherwise(copies)))
+    cut = F.col("last") & (F.col("part") < F.col("size"))
+    return taken.select(F.when(cut, F.col("row").withField("text", first_words))
+                        .otherwise(F.col("row")).alias("row")).select("row.*")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import fingerprints, language, mixing, neardup, packing, quality
+from reelrank.llm import fingerprints, language, mixing, neardup, packing, quality, substrings
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +56,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents and their likeness to an edit and a neighbour."""
     return fingerprints.fingerprint_documents(documents(spark, data_dir))
+
+
+def drop_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 400-byte strings that repeat."""
+    return substrings.drop_repeated_bytes(documents(spark, data_dir)).drop("kept")
+
+
+def drop_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one has."""
+    return substrings.drop_repeated_words(documents(spark, data_dir), measure=True)
