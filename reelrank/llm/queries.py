@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import fingerprints, language, mixing, neardup, packing, quality, substrings
+from reelrank.llm import (fingerprints, language, lmscore, mixing, neardup, packing, quality,
+                          substrings)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +67,10 @@ def drop_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that an earlier one has."""
     return substrings.drop_repeated_words(documents(spark, data_dir), measure=True)
+
+
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document, learned from six of seven folds."""
+    return lmscore.score_documents(documents(spark, data_dir), language.in_fold(7, 2)).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score",
+        "bits_per_byte")

@@ -76,6 +76,15 @@ def parse(docs: DataFrame, units: Units, width: int, gram: int) -> DataFrame:
                     "doc_id long, start int, n int, trigger long, phrase long")
 
 
+def join_texts(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join texts with a table that has a row per doc_id and grows with the corpus.
+
+    Joins of one query that are written alike share a single shuffle of the texts.
+    """
+    found = found.withColumnRenamed("doc_id", "__found").hint("merge")
+    return texts.join(found, texts["doc_id"].eqNullSafe(found["__found"]), how).drop("__found")
+
+
 def repeated_spans(docs: DataFrame, units: Units, width: int, gram: int,
                    later_only: bool) -> DataFrame:
     """(doc_id, spans): stretches covered by windows that occur elsewhere too.
@@ -120,7 +129,7 @@ def repeated_spans(docs: DataFrame, units: Units, width: int, gram: int,
         return pa.RecordBatch.from_pydict(
             {k: pa.array(v, _KINDS[k]) for k, v in out.items()})
 
-    texts = docs.select("doc_id", "text").join(mixed.hint("merge"), "doc_id")
+    texts = join_texts(docs.select("doc_id", "text"), mixed, "inner")
     opened = map_text(texts, windows, "group long, part int, doc_id long, start int, times long, "
                                       "steps binary, hashes binary")
 

@@ -14,10 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelrank.llm.repeats import repeated_spans, span_flags
+from reelrank.llm.repeats import join_texts, repeated_spans, span_flags
 from reelrank.llm.textblocks import TextBlock, byte_codes, joined_words, map_text, sums
 
-BYTES, BYTE_GRAM = 400, 16
+BYTES, BYTE_GRAM = 400, 64
 WORDS, WORD_GRAM = 50, 8
 
 
@@ -30,10 +30,6 @@ def _words(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(), words.first
 
 
-def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    return docs.join(spans.hint("merge"), "doc_id", "left")
-
-
 def drop_repeated_bytes(docs: DataFrame, width: int = BYTES) -> DataFrame:
     """Drop every byte inside a ``width``-byte string that also starts elsewhere.
 
@@ -56,7 +52,7 @@ def drop_repeated_bytes(docs: DataFrame, width: int = BYTES) -> DataFrame:
             "kept_sha256": [hashlib.sha256(k).hexdigest() for k in kept],
             "kept": pa.array(kept, pa.binary())})
 
-    return map_text(_with_spans(docs.select("doc_id", "text"), spans), work,
+    return map_text(join_texts(docs.select("doc_id", "text"), spans, "left"), work,
                     "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
                     "kept binary")
 
@@ -91,5 +87,5 @@ def drop_repeated_words(docs: DataFrame, width: int = WORDS, measure: bool = Fal
 
     schema = ("doc_id long, n_words long, n_removed long, kept_sha256 string" if measure
               else ", ".join(f"{n} {t}" for n, t in plain.dtypes))
-    found = map_text(_with_spans(plain, spans), work, schema)
+    found = map_text(join_texts(plain, spans, "left"), work, schema)
     return found if measure else found.toDF(*docs.columns)

@@ -23,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -83,10 +83,10 @@ def powers(n: int, inverse: bool = False) -> np.ndarray:
     base = _ODD_INVERSE if inverse else _ODD
     have = _POWERS.get(inverse)
     if have is None or len(have) < n:
-        steps = np.full(max(n, 1 << 16), base, dtype=np.uint64)
+        steps = np.full(max(n, BLOCK_BYTES // 2), base, dtype=np.uint64)
         steps[0] = 1
         have = np.multiply.accumulate(steps)
-        if n <= 4 * BLOCK_BYTES:
+        if n <= 2 * BLOCK_BYTES:
             _POWERS[inverse] = have
     return have[:n]
 
