@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 SLOTS = 128
 RANGE_ROWS = 4096
+#: Up to so many ranges their first documents are found by a broadcast of the ids.
+SMALL_RANGES = 500_000
 GAP = "[\\x20\\x09-\\x0D]+"
 
 
@@ -49,18 +51,23 @@ def sample_slots(texts: DataFrame, keys: list[str], text: str = "text",
                                             + F.col("__shift")))
              .withColumn("__score", F.log(size) - F.col("__shape")
                          * (F.col("__level") - F.col("__shift") + 1)))
+    # One number per word, so that the smallest is found by hash aggregation: the
+    # score in fixed point above 24 bits that stand for the word and its level.
+    ranked = F.shiftleft(F.floor((F.least(F.greatest("__score", F.lit(-500)), F.lit(500)) + 500)
+                                 * 2 ** 29).cast("long"), 24) + F.shiftrightunsigned(
+                                     F.xxhash64("__word", "__level"), 40)
     best = drawn.groupBy(*keys, F.pmod("__word", F.lit(slots)).alias("__slot")).agg(
-        F.min(F.struct("__score", "__word", "__level")).alias("__best"))
-    code = F.shiftrightunsigned(F.xxhash64("__best.__word", "__best.__level"), 32)
+        F.min(ranked).alias("__best"))
+    code = F.col("__best").bitwiseAND(F.lit((1 << 24) - 1))
     return best.groupBy(*keys).agg(F.sort_array(F.collect_list(
-        F.shiftleft("__slot", 32) + code)).alias("samples"))
+        F.shiftleft("__slot", 24) + code)).alias("samples"))
 
 
 def likeness(a: str, b: str) -> Column:
     """Share of slots, filled in either fingerprint, that keep the same."""
     a, b = (F.coalesce(F.col(x), F.array().cast("array<bigint>")) for x in (a, b))
     same = F.size(F.array_intersect(a, b))
-    slot = [F.transform(x, lambda v: F.shiftright(v, 32)) for x in (a, b)]
+    slot = [F.transform(x, lambda v: F.shiftright(v, 24)) for x in (a, b)]
     either = F.size(F.array_union(*slot))
     return F.when(either == 0, F.lit(1.0)).otherwise(same / either)
 
@@ -84,6 +91,8 @@ def in_ranges(docs: DataFrame, rows: int = RANGE_ROWS) -> DataFrame:
     top = F.max_by("head", "range").over(Window.partitionBy())
     guests = heads.select(F.col("range").alias("to"), F.when(F.lag("range").over(order).isNull(), top)
                           .otherwise(F.lag("head").over(order)).alias("head"))
+    if ((high or 0) - (low or 0)) // width < SMALL_RANGES:
+        guests = F.broadcast(guests)
     visiting = (dealt.drop("range").join(guests, F.col("doc_id").eqNullSafe(F.col("head")))
                 .drop("head").withColumnRenamed("to", "range"))
     both = dealt.withColumn("guest", F.lit(False)).unionByName(

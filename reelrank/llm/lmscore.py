@@ -34,7 +34,6 @@ SLICE = 1 << 18
 #: Starting weight of each predictor, step of their refinement, symbols before the first.
 FIRST_WEIGHTS, RATE, STRETCH = (0.0, 0.1, 0.3, 0.5), 0.25, 64
 SCORE_BYTES = 1 << 18
-WORD_BYTES = 4 << 20
 END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -90,17 +89,18 @@ def count_contexts(docs: DataFrame, table: np.ndarray) -> list[np.ndarray]:
     space = int(table[32])
 
     def count(batches):
-        seen = [np.zeros(n * 64, dtype=np.int64) for n in SLOTS]
+        seen = [np.zeros(n * 64, dtype=np.uint32) for n in SLOTS]
         for _, block in blocks(batches):
             _, symbols, _ = symbols_of(block, table)
             for own, slot in zip(seen, contexts(symbols, space)):
-                own += np.bincount(slot << 6 | symbols, minlength=len(own))
+                places, times = np.unique(slot << 6 | symbols, return_counts=True)
+                own[places] += times.astype(np.uint32)
         flat = np.concatenate(seen)
         task = TaskContext.get().partitionId()
         for k in range(0, len(flat), SLICE):
             yield pa.RecordBatch.from_pydict({
                 "slice": pa.array([k // SLICE], pa.int32()), "task": pa.array([task], pa.int32()),
-                "counts": pa.array([flat[k:k + SLICE].astype("<u4").tobytes()], pa.binary())})
+                "counts": pa.array([flat[k:k + SLICE].tobytes()], pa.binary())})
 
     def add(batches):
         for rows in batches:
@@ -213,8 +213,7 @@ def count_words(docs: DataFrame) -> DataFrame:
                     "words": pa.array([int((counts > 0).sum())] + [0] * (n - 1), pa.int64())})
 
     read = store_table(map_text(docs, collect, "block long, doc_id array<long>, size array<long>, "
-                                "index binary, sent array<struct<part:int,keys:binary,times:binary>>",
-                                max_bytes=WORD_BYTES), "lm_words")
+                                "index binary, sent array<struct<part:int,keys:binary,times:binary>>"), "lm_words")
     members = F.collect_list(F.struct("block", "sent.keys", "sent.times"))
     counted = store_table(
         read.select("block", F.explode("sent").alias("sent")).groupBy(F.col("sent.part").alias("part"))

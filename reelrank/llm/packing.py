@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
@@ -121,6 +122,12 @@ class WordTokenizer:
         return ids, np.concatenate([[0], ends[first[1:] + np.arange(block.n)]])
 
 
+@lru_cache(1)
+def word_tokenizer(path: str, end_id: int) -> WordTokenizer:
+    """The tokenizer of this process; what it learned serves all of its tasks."""
+    return WordTokenizer(path, end_id)
+
+
 def _letter_runs(words: Words, special: bool) -> np.ndarray:
     """Starts of words and, inside plain words, of runs of letters and of others.
 
@@ -227,9 +234,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     def pieces(rows: pa.RecordBatch, block: TextBlock) -> pa.RecordBatch:
         task = TaskContext.get().partitionId()
         if state.get("task") != task:
-            state.setdefault("words", WordTokenizer(tokenizer_path, end_id))
             state.update(task=task, seen=np.zeros(capacity + 1, dtype=np.int64))
-        ids, bounds = state["words"].encode(block)
+        ids, bounds = word_tokenizer(tokenizer_path, end_id).encode(block)
         sizes = np.diff(bounds)
         per_text = -(-sizes // capacity)
         text = np.repeat(np.arange(block.n), per_text)
