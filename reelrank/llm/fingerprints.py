@@ -115,14 +115,14 @@ def fingerprint_documents(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
         F.substring("text", F.lit(1), F.length("text") - part),
         F.substring("next_text", F.lit(1), part)))
     keys = ["range", "place"]
-    forms = texts.select(*keys, F.explode(F.array(
-        F.struct(F.lit(False).alias("changed"), "text"),
-        F.struct(F.lit(True).alias("changed"), F.col("edited").alias("text")))).alias("form"))
-    found = sample_slots(forms.select(*keys, "form.changed", "form.text"), [*keys, "changed"],
-                         slots=slots)
-    found = found.groupBy(*keys).agg(
-        F.first(F.when(~F.col("changed"), F.col("samples")), True).alias("samples"),
-        F.first(F.when(F.col("changed"), F.col("samples")), True).alias("edited_samples"))
+    forms = texts.select("range", F.posexplode(F.array("text", "edited")).alias("changed", "text"),
+                         "place")
+    found = sample_slots(forms.select("range", (F.col("place") * 2 + F.col("changed")).alias("form"),
+                                      "text"), ["range", "form"], slots=slots)
+    changed = F.col("form") % 2 == 1
+    found = found.groupBy("range", F.shiftright("form", 1).alias("place")).agg(
+        F.first(F.when(~changed, F.col("samples")), True).alias("samples"),
+        F.first(F.when(changed, F.col("samples")), True).alias("edited_samples"))
     about = texts.select(*keys, "doc_id", "guest", F.length("text").cast("long").alias("n_chars"),
                          F.sha2("edited", 256).alias("edited_sha256"))
     after = Window.partitionBy("range").orderBy("place")

@@ -90,7 +90,7 @@ def count_contexts(docs: DataFrame, table: np.ndarray) -> list[np.ndarray]:
 
     def count(batches):
         seen = [np.zeros(n * 64, dtype=np.uint32) for n in SLOTS]
-        for _, block in blocks(batches):
+        for _, block in blocks(batches, max_bytes=SCORE_BYTES):
             _, symbols, _ = symbols_of(block, table)
             for own, slot in zip(seen, contexts(symbols, space)):
                 places, times = np.unique(slot << 6 | symbols, return_counts=True)

@@ -41,13 +41,14 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
            max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, "TextBlock"]]:
     """Cut record batches into rows whose texts together stay near ``max_bytes``."""
     for batch in batches:
-        texts = pc.fill_null(batch.column(column).cast(pa.large_string()), "")
-        sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
-        group = np.cumsum(sizes) // max_bytes
+        texts = batch.column(column)
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+        group = np.cumsum(sizes, dtype=np.int64) // max_bytes
         cuts = np.flatnonzero(np.diff(group)) + 1
         for lo, hi in zip([0, *cuts], [*cuts, len(sizes)]):
             if hi > lo:
-                yield batch.slice(lo, hi - lo), TextBlock(texts.slice(lo, hi - lo))
+                own = texts.slice(lo, hi - lo).cast(pa.large_string())
+                yield batch.slice(lo, hi - lo), TextBlock(pc.fill_null(own, ""))
 
 
 def ship_package(df: DataFrame) -> None:
