@@ -29,6 +29,7 @@ from reelrank.sources.sinks import store_table
 
 WORD = "[^\\x20\\x09-\\x0D]+"
 ORDER_BITS = 12
+SMALL_PLAN = 100_000
 
 
 def word_count(text: str) -> F.Column:
@@ -114,7 +115,15 @@ def mixing_plan(sized: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
 
 
 def apply_plan(docs: DataFrame, plan: DataFrame, seed: int = 11) -> DataFrame:
-    """Add source_size, target, epochs and ``part`` (words of the last repetition)."""
+    """Add source_size, target, epochs and ``part`` (words of the last repetition).
+
+    The plan has a row per source.  Up to ``SMALL_PLAN`` of them are sent to every
+    task, so a source that holds most documents stays where it lies; beyond that the
+    join shuffles.
+    """
+    plan = store_table(plan, "mixing_plan")
+    if plan.count() <= SMALL_PLAN:
+        plan = F.broadcast(plan)
     order = _order(seed)
     at_cut = (order == F.col("cut_order")) & F.col("doc_id").eqNullSafe(F.col("cut_id"))
     before = (order < F.col("cut_order")) | ((order == F.col("cut_order"))
