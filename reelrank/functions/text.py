@@ -26,7 +26,6 @@ _ELEM = r"""(?:-?[0-9]+|'\s*-?[0-9]+\s*'|"\s*-?[0-9]+\s*")"""
 # A whole id list: square brackets around comma-separated elements, with
 # white space around elements and one optional trailing comma; [] is empty.
 ID_LIST_BODY = r"\[\s*(?:" + _ELEM + r"(?:\s*,\s*" + _ELEM + r")*\s*,?\s*)?\]"
-ID_LIST = "^" + ID_LIST_BODY + r"\z"
 
 # Terms for content similarity: runs of two or more Unicode letters,
 # digits or underscores.
@@ -91,7 +90,10 @@ def parse_id_list(c: str | Column) -> Column:
     text = _col(c)
     ids = F.transform(F.regexp_extract_all(text, F.lit(r"-?[0-9]+"), 0),
                       lambda x: x.try_cast("bigint"))
-    return (F.when(text.rlike(ID_LIST), ids)
+    inner = F.regexp_replace(F.regexp_extract(text, r"(?s)^\[(.*)\]\z", 1), r",\s*\z", "")
+    # Element by element, so a list of any length is checked in constant depth.
+    listed = F.forall(F.split(inner, ","), lambda x: x.rlike(r"^\s*" + _ELEM + r"\s*\z"))
+    return (F.when(text.rlike(r"^\[\s*\]\z") | listed, ids)
              .otherwise(F.array().cast("array<bigint>")))
 
 

@@ -105,12 +105,14 @@ def warm_events(log: DataFrame, warm: DataFrame) -> DataFrame:
 def user_histories(log: DataFrame) -> DataFrame:
     """Each user's non-null movies in arrival (id) order, repeats kept.
 
+    A user whose rows all lack a movie has an empty list.
+
     The list of one user is built by one task: its size is the user's event
     count, which is inherent in the result.
     """
-    rows = log.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-    return (rows.groupBy("user_id")
-            .agg(F.sort_array(F.collect_list(F.struct("id", "movie_id"))).alias("h"))
+    watched = F.when(F.col("movie_id").isNotNull(), F.struct("id", "movie_id"))
+    return (log.where(F.col("user_id").isNotNull()).groupBy("user_id")
+            .agg(F.sort_array(F.collect_list(watched)).alias("h"))
             .select("user_id",
                     F.transform("h", lambda s: s["movie_id"]).alias("movie_ids"),
                     F.size("h").alias("n_events")))
@@ -210,8 +212,9 @@ SELECT * FROM log WHERE user_id IN (SELECT user_id FROM (""" + WARM_USERS_SQL +
 
 USER_HISTORIES_SQL = """
 WITH log AS (""" + CLEAN_LOG_SQL + """)
-SELECT user_id, list(movie_id ORDER BY id) AS movie_ids, CAST(count(*) AS INTEGER) AS n_events
-FROM log WHERE user_id IS NOT NULL AND movie_id IS NOT NULL GROUP BY user_id
+SELECT user_id, coalesce(list(movie_id ORDER BY id) FILTER (WHERE movie_id IS NOT NULL), []) AS movie_ids,
+       CAST(count(movie_id) AS INTEGER) AS n_events
+FROM log WHERE user_id IS NOT NULL GROUP BY user_id
 """
 
 REPEAT_WATCH_COUNTS_SQL = """

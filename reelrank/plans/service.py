@@ -10,8 +10,7 @@ deduplicated candidate pair.
 
 Fitted models and labelled sets are written to fresh folders under the work
 root and read back, so later steps restart from storage, not from lineage.
-Results of a fit are memoized per data folder and parameters within one
-Python process, so several report jobs can share one trained model.
+Every job that needs a model fits it from the data as it is now.
 """
 
 from __future__ import annotations
@@ -35,15 +34,13 @@ from reelrank.session import fresh_location
 from reelrank.sources.sinks import export_list_csv, list_as_text, store_table
 
 # Boosted-tree settings of the re-ranker: logistic loss, learning rate 0.2,
-# up to 300 trees, 555 bins, at least 30 rows per leaf, row share 0.85.
-RANKER_PARAMS = dict(max_iter=300, step=0.2, max_depth=5, max_bins=555,
+# up to 40 trees, 555 bins, at least 30 rows per leaf, row share 0.85.
+RANKER_PARAMS = dict(max_iter=40, step=0.2, max_depth=5, max_bins=555,
                      min_rows_per_leaf=30, subsample=0.85, seed=42)
 
 # Factor model settings: 64 latent factors, fixed seed.
 FACTOR_PARAMS = dict(rank=64, max_iter=10, reg=0.1, alpha=1.0, seed=42)
 
-_FITTED: dict[tuple, object] = {}
-
 
 # ------------------------------------------------------------- factors
 
@@ -57,18 +54,13 @@ class FactorRun:
 def fit_factor_model(inp: Inputs, **params) -> FactorRun:
     """Fit ALS on the whole cleaned log and save the model with its id index."""
     p = {**FACTOR_PARAMS, **params}
-    key = ("factors", inp.data_dir, tuple(sorted(p.items())))
-    if key in _FITTED:
-        return _FITTED[key]
     spark = inp.spark
     matrix = store_table(FA.interaction_matrix(inp.log), "interaction_matrix")
     index = store_table(FA.index_ids(inp.raw_log), "id_index")
     model = FA.fit_factors(matrix, index, **p)
     path = fresh_location(spark, "factor_model")
     model.write().save(path)
-    run = FactorRun(path, index, matrix)
-    _FITTED[key] = run
-    return run
+    return FactorRun(path, index, matrix)
 
 
 def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +125,6 @@ class RankerRun:
 def train_ranker(inp: Inputs, holdout_days: int = 14, seed: int = 42, **params) -> RankerRun:
     """Label, balance, split, attach features, write the sets and fit the ranker."""
     p = {**RANKER_PARAMS, **params}
-    key = ("ranker", inp.data_dir, holdout_days, seed, tuple(sorted(p.items())))
-    if key in _FITTED:
-        return _FITTED[key]
     cut = F.timestamp_micros(F.lit(E.recent_cutoff_micros(inp.newest, holdout_days)))
     early_raw = inp.raw_log.where(F.col("datetime") < cut)
     # The cut log, the candidates, the warm users and the labels feed many
@@ -159,9 +148,7 @@ def train_ranker(inp: Inputs, holdout_days: int = 14, seed: int = 42, **params)
     model = R.fit_ranker(train, **p)
     path = fresh_location(inp.spark, "ranker_model")
     R.save_model(model, path)
-    run = RankerRun(path, train, evalset)
-    _FITTED[key] = run
-    return run
+    return RankerRun(path, train, evalset)
 
 
 def fit_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
