@@ -38,8 +38,9 @@ def features(block: TextBlock, grams: tuple[int, ...], words: bool):
     found = block.find_words(lower=True)
     for k, width in enumerate(grams):
         places = _gram_buckets(found.data, width)
-        last = np.maximum(block.offsets[1:] - width + 1, block.offsets[:-1])
-        yield k * BUCKETS + places.astype(np.int64), block.offsets[:-1], last
+        first = np.minimum(block.offsets[:-1], len(places))
+        last = np.maximum(block.offsets[1:] - width + 1, first)
+        yield k * BUCKETS + places.astype(np.int64), first, last
     if words:
         places = (found.hashes() >> np.uint64(64 - BITS)).astype(np.int64)
         yield len(grams) * BUCKETS + places, found.first[:-1], found.first[1:]
