@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLOTS = 128
-RANGE_ROWS = 4096
+RANGE_ROWS = 1024
 #: Up to so many ranges their first documents are found by a broadcast of the ids.
 SMALL_RANGES = 500_000
 GAP = "[\\x20\\x09-\\x0D]+"

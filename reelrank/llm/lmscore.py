@@ -20,6 +20,8 @@ texts every predictor is undecided; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -80,6 +82,15 @@ def contexts(symbols: np.ndarray, space: int) -> list[np.ndarray]:
     return [before[0], pair, triple, (word ^ word >> 29) & SLOTS[3] - 1]
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts as bytes; most are zero, so they shrink well."""
+    return zlib.compress(counts.astype("<u4").tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), dtype="<u4").astype(np.int64)
+
+
 def count_contexts(docs: DataFrame, table: np.ndarray) -> list[np.ndarray]:
     """How often each symbol follows each context slot, over all given texts.
 
@@ -100,17 +111,15 @@ def count_contexts(docs: DataFrame, table: np.ndarray) -> list[np.ndarray]:
         for k in range(0, len(flat), SLICE):
             yield pa.RecordBatch.from_pydict({
                 "slice": pa.array([k // SLICE], pa.int32()), "task": pa.array([task], pa.int32()),
-                "counts": pa.array([flat[k:k + SLICE].tobytes()], pa.binary())})
+                "counts": pa.array([_packed(flat[k:k + SLICE])], pa.binary())})
 
     def add(batches):
         for rows in batches:
             for part, group in zip(rows.column("slice"), rows.column("all")):
-                total = sum(np.frombuffer(c, dtype="<u4").astype(np.int64)
-                            for c in group.values.to_pylist())
+                total = sum(_unpacked(c.as_py()) for c in group.values)
                 yield pa.RecordBatch.from_pydict({
                     "slice": pa.array([part.as_py()], pa.int32()),
-                    "counts": pa.array([np.minimum(total, 2**32 - 1).astype("<u4").tobytes()],
-                                       pa.binary())})
+                    "counts": pa.array([_packed(np.minimum(total, 2**32 - 1))], pa.binary())})
 
     ship_package(docs)
     sent = docs.select("text").mapInArrow(count, "slice int, task int, counts binary")
@@ -120,7 +129,7 @@ def count_contexts(docs: DataFrame, table: np.ndarray) -> list[np.ndarray]:
         add, "slice int, counts binary")
     flat = np.zeros(sum(SLOTS) * 64, dtype=np.int64)
     for row in total.toLocalIterator():
-        own = np.frombuffer(row["counts"], dtype="<u4")
+        own = _unpacked(row["counts"])
         flat[row["slice"] * SLICE:][:len(own)] = own
     return np.split(flat, np.cumsum([n * 64 for n in SLOTS])[:-1])
 

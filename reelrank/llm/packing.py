@@ -36,7 +36,7 @@ from reelrank.sources.sinks import store_table
 
 CAPACITY = 4096
 END_ID = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 BLOCK_BYTES = 2 << 20
 
 _LETTER = np.zeros(256, dtype=bool)
