@@ -10,26 +10,34 @@ the stretch that the windows of one trigger span.
   units.  A phrase that occurs twice is repeated as a whole; nothing else is looked
   at there.
 * The dictionary holds every distinct phrase once.  Only phrases that share their
-  trigger with a different phrase can hold further equal windows.  Their windows
-  are put in order next to each other, and neighbours that are equal are repeats.
-
-A trigger that very many different phrases share is split by window hash, so no
-task gets an unbounded group.  Windows are equal when their 64-bit hashes are.
+  trigger with a different phrase can hold further equal windows.  Either these
+  windows are put in order next to each other, and neighbours that are equal are
+  repeats; or the phrases of a few triggers make up a shard with an FM-index, which
+  is searched backwards from the end of every window.
+
+A trigger that very many different phrases share is always ordered, split by window
+hash, so no task gets an unbounded group.  Windows are equal when their 64-bit hashes
+are, or in an index when the 32-bit codes of all their units are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.fmindex import FMIndex
 from reelrank.llm.textblocks import TextBlock, map_text, span_hashes, window_hashes
 from reelrank.sources.sinks import store_table
 
 PHRASES_PER_GROUP = 2000
+#: Bytes of unit codes in one index, unless a single group of triggers has more.
+SHARD_BYTES = 1 << 21
+INDEXED = -1
 _PLACE = np.uint64((1 << 28) - 1)
 
 Units = Callable[[TextBlock], tuple[np.ndarray, np.ndarray]]
@@ -85,14 +93,69 @@ def join_texts(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
     return texts.join(found, texts["doc_id"].eqNullSafe(found["__found"]), how).drop("__found")
 
 
+def shards(groups: pa.ListArray) -> Iterator[pa.StructArray]:
+    """Phrases of neighbouring groups, together near ``SHARD_BYTES``."""
+    members = groups.flatten()
+    size = np.append(0, np.cumsum(pc.binary_length(members.field("codes")).to_numpy(), dtype=np.int64))
+    ends = np.cumsum(pc.list_value_length(groups).to_numpy())
+    cuts = ends[np.flatnonzero(np.diff(size[ends] // SHARD_BYTES, append=-1))]
+    for lo, hi in zip([0, *cuts], cuts):
+        yield members.slice(lo, hi - lo)
+
+
+def search_shard(members: pa.StructArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Phrase and step of every window that a document with a smaller id has too."""
+    doc = members.field("doc_id").to_numpy()
+    codes = np.frombuffer(b"".join(members.field("codes").to_pylist()), dtype="<u4")
+    size = pc.binary_length(members.field("codes")).to_numpy() // 4
+    index = FMIndex(codes, np.append(0, np.cumsum(size)), doc)
+    n = size - width + 1
+    entry = np.repeat(np.arange(len(doc)), n)
+    step = np.arange(len(entry)) - np.repeat(np.cumsum(n) - n, n)
+    length, owner = index.matching_statistics(index.starts[entry] + step + width - 1, width)
+    again = (length == width) & (owner < doc[entry])
+    return entry[again], step[again]
+
+
+def order_windows(members: pa.StructArray, later_only: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Phrase and step of every window whose hash another one has too."""
+    doc, times = (members.field(c).to_numpy() for c in ("doc_id", "times"))
+    keys = np.frombuffer(b"".join(members.field("codes").to_pylist()), dtype=np.uint64)
+    steps = np.frombuffer(b"".join(members.field("steps").to_pylist()), dtype="<i2")
+    entry = np.repeat(np.arange(len(doc)), pc.binary_length(members.field("codes")).to_numpy() // 8)
+    order = np.lexsort((doc[entry], keys))
+    ranked = keys[order]
+    first = np.searchsorted(ranked, ranked)
+    again = np.zeros(len(keys), dtype=bool)
+    if later_only:
+        again[order] = doc[entry[order]] > doc[entry[order[first]]]
+    else:
+        again[order] = np.searchsorted(ranked, ranked, side="right") - first > 1
+        again &= times[entry] == 1
+    return entry[again], steps[again]
+
+
+def spans_of(members: pa.StructArray, entry: np.ndarray, step: np.ndarray, width: int) -> pa.RecordBatch:
+    """Stretches that consecutive windows of a phrase cover."""
+    place = members.field("start").to_numpy()[entry] + step
+    new = np.ones(len(place) + 1, dtype=bool)
+    new[1:-1] = (np.diff(place) != 1) | (np.diff(entry) != 0)
+    cut = np.flatnonzero(new)
+    return pa.RecordBatch.from_pydict({
+        "doc_id": pa.array(members.field("doc_id").to_numpy()[entry[cut[:-1]]], pa.int64()),
+        "start": pa.array(place[cut[:-1]], pa.int32()),
+        "end": pa.array(place[cut[1:] - 1] + width, pa.int32())})
+
+
 def repeated_spans(docs: DataFrame, units: Units, width: int, gram: int,
                    later_only: bool) -> DataFrame:
     """(doc_id, spans): stretches covered by windows that occur elsewhere too.
 
     With ``later_only`` an occurrence counts only in documents with a larger
     doc_id than another that holds it, so the first document keeps the passage;
-    else every occurrence counts, also inside one document.  A span is a start and
-    an end in units; spans may overlap.
+    else every occurrence counts, also inside one document.  The first kind searches
+    indexes, the second orders windows.  A span is a start and an end in units; spans
+    may overlap.
     """
     parsed = store_table(parse(docs, units, width, gram), "repeats_parse")
     distinct = parsed.groupBy("trigger", "phrase", "n").agg(
@@ -115,11 +178,18 @@ def repeated_spans(docs: DataFrame, units: Units, width: int, gram: int,
     def windows(rows: pa.RecordBatch, block: TextBlock) -> pa.RecordBatch | None:
         codes, bounds = units(block)
         keys = window_hashes(codes, width)
-        out = {k: [] for k in ("group", "part", "doc_id", "start", "times", "steps", "hashes")}
+        out = {k: [] for k in ("group", "part", "doc_id", "start", "times", "steps", "codes")}
         for doc, at, found in zip(rows.column("doc_id").to_pylist(), bounds,
                                   rows.column("entries").to_pylist()):
             for e in found:
-                own = keys[at + e["start"]:at + e["start"] + e["n"]]
+                first = at + e["start"]
+                if later_only and e["parts"] == 1:
+                    whole_phrase = codes[first:first + e["n"] + width - 1].astype("<u4").tobytes()
+                    for k, v in zip(out, (e["group"], INDEXED, doc, e["start"], e["times"], b"",
+                                          whole_phrase)):
+                        out[k].append(v)
+                    continue
+                own = keys[first:first + e["n"]]
                 side = own % np.uint64(e["parts"])
                 for part in range(e["parts"]):
                     steps = np.flatnonzero(side == part)
@@ -131,36 +201,17 @@ def repeated_spans(docs: DataFrame, units: Units, width: int, gram: int,
 
     texts = join_texts(docs.select("doc_id", "text"), mixed, "inner")
     opened = map_text(texts, windows, "group long, part int, doc_id long, start int, times long, "
-                                      "steps binary, hashes binary")
+                                      "steps binary, codes binary")
 
     def compare(batches):
         for rows in batches:
-            for group in rows.column("members"):
-                field = group.values.field
-                doc, start, times = (field(c).to_numpy() for c in ("doc_id", "start", "times"))
-                keys = np.frombuffer(b"".join(field("hashes").to_pylist()), dtype=np.uint64)
-                steps = np.frombuffer(b"".join(field("steps").to_pylist()), dtype="<i2")
-                size = np.array([len(x) // 8 for x in field("hashes").to_pylist()])
-                entry = np.repeat(np.arange(len(doc)), size)
-                order = np.lexsort((doc[entry], keys))
-                ranked = keys[order]
-                first = np.searchsorted(ranked, ranked)
-                again = np.zeros(len(keys), dtype=bool)
-                if later_only:
-                    again[order] = doc[entry[order]] > doc[entry[order[first]]]
-                else:
-                    again[order] = np.searchsorted(ranked, ranked, side="right") - first > 1
-                    again &= times[entry] == 1
-                entry, place = entry[again], start[entry[again]] + steps[again]
-                new = np.ones(len(place) + 1, dtype=bool)
-                new[1:-1] = (np.diff(place) != 1) | (np.diff(entry) != 0)
-                cut = np.flatnonzero(new)
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(doc[entry[cut[:-1]]], pa.int64()),
-                    "start": pa.array(place[cut[:-1]], pa.int32()),
-                    "end": pa.array(place[cut[1:] - 1] + width, pa.int32())})
-
-    members = F.collect_list(F.struct("doc_id", "start", "times", "steps", "hashes"))
+            indexed = pc.equal(rows.column("part"), INDEXED)
+            for members in shards(rows.column("members").filter(indexed)):
+                yield spans_of(members, *search_shard(members, width), width)
+            for group in rows.column("members").filter(pc.invert(indexed)):
+                yield spans_of(group.values, *order_windows(group.values, later_only), width)
+
+    members = F.collect_list(F.struct("doc_id", "start", "times", "steps", "codes"))
     partly = (opened.groupBy("group", "part").agg(members.alias("members"))
               .mapInArrow(compare, "doc_id long, start int, end int"))
     return (whole.union(partly).groupBy("doc_id")
@@ -168,7 +219,7 @@ def repeated_spans(docs: DataFrame, units: Units, width: int, gram: int,
 
 
 _KINDS = {"group": pa.int64(), "part": pa.int32(), "doc_id": pa.int64(), "start": pa.int32(),
-          "times": pa.int64(), "steps": pa.binary(), "hashes": pa.binary()}
+          "times": pa.int64(), "steps": pa.binary(), "codes": pa.binary()}
 
 
 def span_flags(rows: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
