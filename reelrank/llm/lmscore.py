@@ -7,8 +7,13 @@ so far (the longer ones by hash), give the chance of a one as counted in the
 training texts.  Their log-odds are added up with weights into one chance.  A set of
 weights per decision gates the mixture, and every text refines its own set as it is
 read: after each stretch, twice as long as the one before, the weights move along
-the coding error's gradient.  The log-probability of a text is the sum over its
-decisions, its end included.
+the coding error's gradient.
+
+A word can also be told whole: by its frequency in the training texts, by how often it
+came before in the same text, or by how often it followed the same word there.  A second
+gate mixes these chances with that of the word spelled by the bit predictors; every text
+moves it as it is read, towards what has done best so far.  The log-probability of a
+text is the sum over its words, the gaps between them and its end.
 
 Beside it stands the plain unigram model with add-one smoothing.  Word counts are
 gathered over all training texts: blocks of texts send their distinct words, split
@@ -37,27 +42,34 @@ SLICE = 1 << 18
 FIRST_WEIGHTS, RATE, STRETCH = (0.0, 0.1, 0.3, 0.5), 0.25, 64
 SCORE_BYTES = 1 << 18
 END = np.uint64(0x5851F42D4C957F2D)
+#: What can follow a word: a white-space byte or the text's end.
+TEXT_END = 256
+GAPS = [0x20, *range(0x09, 0x0E), TEXT_END]
 
 
-def symbol_table(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Symbol of every byte (0 is a text's end) and the log-chance of rarer bytes.
+def symbol_table(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Symbol of every byte (0 is a text's end), the log-chance of rarer bytes and that
+    of each gap after a word.
 
     Counted over all given texts; letters A to Z count as a to z.
     """
     def count(rows: pa.RecordBatch, block: TextBlock) -> pa.RecordBatch:
         seen = np.bincount(block.find_words(lower=True).data, minlength=256)
-        return pa.RecordBatch.from_pydict({"byte": np.arange(256, dtype=np.int32), "n": seen})
+        return pa.RecordBatch.from_pydict({"byte": np.arange(TEXT_END + 1, dtype=np.int32),
+                                           "n": np.append(seen, block.n)})
 
     found = map_text(docs, count, "byte int, n long").groupBy("byte").agg(F.sum("n").alias("n"))
-    seen = np.zeros(256)
+    seen = np.zeros(TEXT_END + 1)
     for row in found.collect():
         seen[row["byte"]] = row["n"]
-    order = np.argsort(-seen, kind="stable")
+    gaps = np.zeros(TEXT_END + 1)
+    gaps[GAPS] = np.log((seen[GAPS] + 1) / (seen[GAPS] + 1).sum())
+    order = np.argsort(-seen[:TEXT_END], kind="stable")
     symbols = np.full(256, 63, dtype=np.uint8)
     symbols[order[:62]] = np.arange(1, 63)
     rest = np.zeros(256)
     rest[order[62:]] = np.log((seen[order[62:]] + 1) / (seen[order[62:]] + 1).sum())
-    return symbols, rest
+    return symbols, rest, gaps
 
 
 def symbols_of(block: TextBlock, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,9 +157,9 @@ def log_odds(counts: np.ndarray) -> np.ndarray:
     return out.ravel()
 
 
-def text_scores(block: TextBlock, table: np.ndarray, rest: np.ndarray,
-                odds: list[np.ndarray]) -> np.ndarray:
-    """Natural log-probability of every text of a block."""
+def symbol_scores(block: TextBlock, table: np.ndarray, rest: np.ndarray,
+                  odds: list[np.ndarray]) -> np.ndarray:
+    """Natural log-probability of every symbol of a block, ends included."""
     data, symbols, bounds = symbols_of(block, table)
     known = [slot << 6 for slot in contexts(symbols, int(table[32]))]
     text = np.repeat(np.arange(block.n), np.diff(bounds))
@@ -155,7 +167,7 @@ def text_scores(block: TextBlock, table: np.ndarray, rest: np.ndarray,
     order = np.argsort(stretch, kind="stable")
     cuts = np.searchsorted(stretch[order], np.arange(stretch.max() + 2))
     weights = np.tile(np.float32(FIRST_WEIGHTS)[:, None], (6, 1, block.n))
-    out = sums(rest[data], block.offsets)
+    out = np.insert(rest[data], block.offsets[1:], 0)
     for lo, hi in zip(cuts, cuts[1:]):
         at = order[lo:hi]
         owner, own = text[at], symbols[at].astype(np.int64)
@@ -168,15 +180,68 @@ def text_scores(block: TextBlock, table: np.ndarray, rest: np.ndarray,
             inputs = [o[slot + node] for o, slot in zip(odds, slots)]
             mixed = sum(x * np.repeat(w[texts], size) for x, w in zip(inputs, weights[depth]))
             miss = 1 / (1 + np.exp(np.clip(sign * mixed, -30, 30)))
-            out[texts] += np.add.reduceat(np.log1p(-np.minimum(miss, 1 - 1e-7)), first)
+            out[at] += np.log1p(-np.minimum(miss, 1 - 1e-7))
             miss *= sign
             for x, w in zip(inputs, weights[depth]):
                 w[texts] += RATE * np.add.reduceat(miss * x, first) / size
     return out
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """doc_id, n_tokens, n_known, train_tokens and base_score of every text.
+def spelled_words(block: TextBlock, model: tuple) -> np.ndarray:
+    """Natural log-probability of every word spelled out, and of the rest at each end.
+
+    A word includes that it ends; which gap follows, and any more gaps, are the rest.
+    """
+    table, rest, gaps, odds = model
+    total = np.append(0, np.cumsum(symbol_scores(block, table, rest, odds)))
+    words = block.find_words(lower=True)
+    text = words.text_of()
+    marked = np.insert(words.data.astype(np.int16), block.offsets[1:], TEXT_END)
+    gap = gaps[marked[words.ends + text]]
+    spelled = total[words.ends + text + 1] - total[words.starts + text] - gap
+    whole = np.diff(total[block.offsets + np.arange(block.n + 1)])
+    return np.insert(spelled, words.first[1:], whole - sums(spelled, words.first)).astype("<f4")
+
+
+def times_before(keys: np.ndarray) -> np.ndarray:
+    """How often each key stands earlier in the array."""
+    order = np.argsort(keys, kind="stable")
+    place = np.arange(len(keys))
+    new = np.append(True, keys[order[1:]] != keys[order[:-1]])
+    out = np.empty(len(keys), dtype=np.int64)
+    out[order] = place - np.maximum.accumulate(np.where(new, place, 0))
+    return out
+
+
+def mixed_scores(spelled: np.ndarray, words: np.ndarray, frequency: np.ndarray,
+                 bounds: np.ndarray) -> np.ndarray:
+    """Natural log-probability of every text from its words, spelled or told whole.
+
+    ``words`` numbers the distinct words of the block, and ``frequency`` is each word's
+    share of the training texts.  The last word of a text is its end.
+    """
+    start = np.repeat(bounds[:-1], np.diff(bounds))
+    place = np.arange(len(words)) - start
+    distinct = int(words.max()) + 1
+    own = start * distinct + words
+    seen = times_before(own)
+    after = np.append(0, own[:-1])
+    follows = np.where(place > 0, times_before(after * distinct + words)
+                       / (1 + np.append(0, seen[:-1])), 0)
+    # Chances relative to the largest one, so that long words do not vanish.
+    told = np.array([frequency, seen / (1 + place), follows])
+    scale = np.maximum(spelled, np.log(np.maximum(told.max(axis=0), 1e-300)))
+    chances = np.vstack([np.exp(spelled - scale), told * np.exp(np.minimum(-scale, 700))])
+    share = chances / chances.sum(axis=0)
+    before = np.cumsum(share, axis=1) - share
+    gate = (1 + np.maximum(before - before[:, start], 0)) / (len(share) + place)
+    mixed = np.log((gate * chances).sum(axis=0)) + scale
+    mixed[bounds[1:] - 1] = spelled[bounds[1:] - 1]
+    return sums(mixed, bounds)
+
+
+def score_words(docs: DataFrame, model: tuple) -> DataFrame:
+    """Token counts, unigram score and model score of every text.
 
     ``docs`` has doc_id, text and ``held_out``; the others' words are counted.
     """
@@ -192,6 +257,8 @@ def count_words(docs: DataFrame) -> DataFrame:
         times = np.bincount(index, learn, len(distinct)).astype("<u4")
         cuts = np.searchsorted(distinct, np.array(
             [(k << 64) // parts for k in range(parts)], dtype=np.uint64)).tolist() + [len(distinct)]
+        spelled = np.concatenate([spelled_words(part, model)
+                                  for _, part in blocks([rows], max_bytes=SCORE_BYTES)])
         state["block"] += 1
         name = TaskContext.get().taskAttemptId() << 24 | state["block"]
         sent = [{"part": k, "keys": distinct[a:b].tobytes(), "times": times[a:b].tobytes()}
@@ -199,7 +266,10 @@ def count_words(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_pydict({
             "block": pa.array([name]), "doc_id": pa.array([rows.column("doc_id").to_pylist()],
                                                           pa.list_(pa.int64())),
+            "held_out": pa.array([rows.column("held_out").to_pylist()], pa.list_(pa.bool_())),
             "size": pa.array([np.diff(bounds)], pa.list_(pa.int64())),
+            "n_bytes": pa.array([np.diff(block.offsets)], pa.list_(pa.int64())),
+            "spelled": pa.array([spelled.tobytes()], pa.binary()),
             "index": pa.array([index.astype("<u4" if len(distinct) >> 16 else "<u2").tobytes()],
                               pa.binary()),
             "sent": pa.array([sent], pa.list_(pa.struct(
@@ -221,34 +291,43 @@ def count_words(docs: DataFrame) -> DataFrame:
                     "tokens": pa.array([int(counts.sum())] + [0] * (n - 1), pa.int64()),
                     "words": pa.array([int((counts > 0).sum())] + [0] * (n - 1), pa.int64())})
 
-    read = store_table(map_text(docs, collect, "block long, doc_id array<long>, size array<long>, "
-                                "index binary, sent array<struct<part:int,keys:binary,times:binary>>"), "lm_words")
+    read = store_table(map_text(docs, collect, "block long, doc_id array<long>, held_out array<boolean>, "
+                                "size array<long>, n_bytes array<long>, spelled binary, "
+                                "index binary, sent array<struct<part:int,keys:binary,"
+                                "times:binary>>"), "lm_words")
     members = F.collect_list(F.struct("block", "sent.keys", "sent.times"))
     counted = store_table(
         read.select("block", F.explode("sent").alias("sent")).groupBy(F.col("sent.part").alias("part"))
         .agg(members.alias("all"))
         .mapInArrow(total, "block long, part int, counts binary, tokens long, words long"), "lm_counts")
-    tokens, words = (x or 0 for x in counted.agg(F.sum("tokens"), F.sum("words")).first())
+    tokens, known = (x or 0 for x in counted.agg(F.sum("tokens"), F.sum("words")).first())
 
     def score(batches):
         for rows in batches:
-            for docs_of, size, index, back in zip(*(rows.column(c) for c in
-                                                    ("doc_id", "size", "index", "back"))):
+            for docs_of, held_out, size, n_bytes, spelled, index, back in zip(*(
+                    rows.column(c) for c in ("doc_id", "held_out", "size", "n_bytes", "spelled",
+                                             "index", "back"))):
                 back = sorted(back.as_py(), key=lambda x: x["part"])
                 counts = np.frombuffer(b"".join(x["counts"] for x in back), dtype="<i8")
                 size = size.values.to_numpy()
                 wide = "<u4" if len(counts) >> 16 else "<u2"
-                own = counts[np.frombuffer(index.as_buffer(), dtype=wide)]
+                words = np.frombuffer(index.as_buffer(), dtype=wide).astype(np.int64)
+                own = counts[words]
                 bounds = np.append(0, np.cumsum(size))
+                found = mixed_scores(np.frombuffer(spelled.as_buffer(), dtype="<f4"), words,
+                                     own / max(tokens, 1), bounds) / np.log(10)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": docs_of.values, "n_tokens": size, "n_known": sums(own > 0, bounds),
+                    "doc_id": docs_of.values, "held_out": held_out.values, "score": found,
+                    "bits_per_byte": -found * np.log2(10) / np.maximum(n_bytes.values.to_numpy(), 1),
+                    "n_tokens": size, "n_known": sums(own > 0, bounds),
                     "train_tokens": np.full(len(size), tokens),
                     "base_score": sums(np.log10(own + 1.0), bounds)
-                    - size * np.log10(tokens + words + 1.0)})
+                    - size * np.log10(tokens + known + 1.0)})
 
     back = counted.groupBy("block").agg(F.collect_list(F.struct("part", "counts")).alias("back"))
     return read.drop("sent").join(back, "block").mapInArrow(
-        score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double")
+        score, "doc_id long, held_out boolean, score double, bits_per_byte double, "
+               "n_tokens long, n_known long, train_tokens long, base_score double")
 
 
 def score_documents(docs: DataFrame, held_out: F.Column) -> DataFrame:
@@ -259,16 +338,6 @@ def score_documents(docs: DataFrame, held_out: F.Column) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), "text")
     learned = docs.where(~F.col("held_out"))
-    table, rest = symbol_table(learned)
+    table, rest, gaps = symbol_table(learned)
     odds = [log_odds(c) for c in count_contexts(learned, table)]
-
-    def score(rows: pa.RecordBatch, block: TextBlock) -> pa.RecordBatch:
-        found = text_scores(block, table, rest, odds) / np.log(10)
-        return pa.RecordBatch.from_pydict({
-            "doc_id": rows.column("doc_id"), "held_out": rows.column("held_out"), "score": found,
-            "bits_per_byte": -found * np.log2(10) / np.maximum(np.diff(block.offsets), 1)})
-
-    scored = map_text(docs, score, "doc_id long, held_out boolean, score double, "
-                                   "bits_per_byte double", max_bytes=SCORE_BYTES)
-    return scored.dropDuplicates(["doc_id"]).join(count_words(docs).dropDuplicates(["doc_id"]),
-                                                  "doc_id")
+    return score_words(docs, (table, rest, gaps, odds)).dropDuplicates(["doc_id"])
