@@ -161,7 +161,7 @@ def symbol_scores(block: TextBlock, table: np.ndarray, rest: np.ndarray,
                   odds: list[np.ndarray]) -> np.ndarray:
     """Natural log-probability of every symbol of a block, ends included."""
     data, symbols, bounds = symbols_of(block, table)
-    known = [slot << 6 for slot in contexts(symbols, int(table[32]))]
+    known = [(slot << 6).astype(np.int32) for slot in contexts(symbols, int(table[32]))]
     text = np.repeat(np.arange(block.n), np.diff(bounds))
     stretch = np.log2((np.arange(len(symbols)) - bounds[text]) / STRETCH + 1).astype(np.int64)
     order = np.argsort(stretch, kind="stable")
@@ -174,23 +174,26 @@ def symbol_scores(block: TextBlock, table: np.ndarray, rest: np.ndarray,
         first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
         texts, size = owner[first], np.diff(np.append(first, len(at)))
         slots = [k[at] for k in known]
+        chance = np.ones(len(at))
         for depth in range(6):
             node = (1 << depth) | own >> (6 - depth)
             sign = ((own >> (5 - depth) & 1) * 2 - 1).astype(np.float32)
             inputs = [o[slot + node] for o, slot in zip(odds, slots)]
             mixed = sum(x * np.repeat(w[texts], size) for x, w in zip(inputs, weights[depth]))
             miss = 1 / (1 + np.exp(np.clip(sign * mixed, -30, 30)))
-            out[at] += np.log1p(-np.minimum(miss, 1 - 1e-7))
+            chance *= np.maximum(1 - miss, 1e-7)
             miss *= sign
             for x, w in zip(inputs, weights[depth]):
                 w[texts] += RATE * np.add.reduceat(miss * x, first) / size
+        out[at] += np.log(chance)
     return out
 
 
-def spelled_words(block: TextBlock, model: tuple) -> np.ndarray:
-    """Natural log-probability of every word spelled out, and of the rest at each end.
+def spelled_words(block: TextBlock, model: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """Natural log-probability of every word spelled out (0 for an end) and of the rest.
 
-    A word includes that it ends; which gap follows, and any more gaps, are the rest.
+    A word includes that it ends; which gap follows, any more gaps, and what rounding
+    takes from the words are each text's rest.
     """
     table, rest, gaps, odds = model
     total = np.append(0, np.cumsum(symbol_scores(block, table, rest, odds)))
@@ -199,8 +202,10 @@ def spelled_words(block: TextBlock, model: tuple) -> np.ndarray:
     marked = np.insert(words.data.astype(np.int16), block.offsets[1:], TEXT_END)
     gap = gaps[marked[words.ends + text]]
     spelled = total[words.ends + text + 1] - total[words.starts + text] - gap
+    spelled = np.maximum(spelled, -6e4).astype("<f2")
     whole = np.diff(total[block.offsets + np.arange(block.n + 1)])
-    return np.insert(spelled, words.first[1:], whole - sums(spelled, words.first)).astype("<f4")
+    return (np.insert(spelled, words.first[1:], 0),
+            whole - sums(spelled.astype(np.float64), words.first))
 
 
 def times_before(keys: np.ndarray) -> np.ndarray:
@@ -218,7 +223,7 @@ def mixed_scores(spelled: np.ndarray, words: np.ndarray, frequency: np.ndarray,
     """Natural log-probability of every text from its words, spelled or told whole.
 
     ``words`` numbers the distinct words of the block, and ``frequency`` is each word's
-    share of the training texts.  The last word of a text is its end.
+    share of the training texts.  The last word of a text is its end and costs nothing.
     """
     start = np.repeat(bounds[:-1], np.diff(bounds))
     place = np.arange(len(words)) - start
@@ -231,12 +236,13 @@ def mixed_scores(spelled: np.ndarray, words: np.ndarray, frequency: np.ndarray,
     # Chances relative to the largest one, so that long words do not vanish.
     told = np.array([frequency, seen / (1 + place), follows])
     scale = np.maximum(spelled, np.log(np.maximum(told.max(axis=0), 1e-300)))
-    chances = np.vstack([np.exp(spelled - scale), told * np.exp(np.minimum(-scale, 700))])
-    share = chances / chances.sum(axis=0)
-    before = np.cumsum(share, axis=1) - share
-    gate = (1 + np.maximum(before - before[:, start], 0)) / (len(share) + place)
-    mixed = np.log((gate * chances).sum(axis=0)) + scale
-    mixed[bounds[1:] - 1] = spelled[bounds[1:] - 1]
+    chances = [np.exp(spelled - scale), *(told * np.exp(np.minimum(-scale, 700)))]
+    total, mixed = sum(chances), np.zeros(len(words))
+    for chance in chances:
+        better = np.append(0, np.cumsum(chance / total))
+        mixed += (1 + better[:-1] - better[start]) * chance
+    mixed = np.log(mixed / (len(chances) + place)) + scale
+    mixed[bounds[1:] - 1] = 0
     return sums(mixed, bounds)
 
 
@@ -249,6 +255,8 @@ def score_words(docs: DataFrame, model: tuple) -> DataFrame:
     state = {"block": 0}
 
     def collect(rows: pa.RecordBatch, block: TextBlock) -> pa.RecordBatch:
+        spelled, rest = map(np.concatenate, zip(*(
+            spelled_words(part, model) for _, part in blocks([rows], max_bytes=SCORE_BYTES))))
         words = block.find_words(lower=True)
         keys = np.insert(words.hashes(), words.first[1:], END)
         bounds = words.first + np.arange(block.n + 1)
@@ -257,8 +265,6 @@ def score_words(docs: DataFrame, model: tuple) -> DataFrame:
         times = np.bincount(index, learn, len(distinct)).astype("<u4")
         cuts = np.searchsorted(distinct, np.array(
             [(k << 64) // parts for k in range(parts)], dtype=np.uint64)).tolist() + [len(distinct)]
-        spelled = np.concatenate([spelled_words(part, model)
-                                  for _, part in blocks([rows], max_bytes=SCORE_BYTES)])
         state["block"] += 1
         name = TaskContext.get().taskAttemptId() << 24 | state["block"]
         sent = [{"part": k, "keys": distinct[a:b].tobytes(), "times": times[a:b].tobytes()}
@@ -270,6 +276,7 @@ def score_words(docs: DataFrame, model: tuple) -> DataFrame:
             "size": pa.array([np.diff(bounds)], pa.list_(pa.int64())),
             "n_bytes": pa.array([np.diff(block.offsets)], pa.list_(pa.int64())),
             "spelled": pa.array([spelled.tobytes()], pa.binary()),
+            "rest": pa.array([rest], pa.list_(pa.float64())),
             "index": pa.array([index.astype("<u4" if len(distinct) >> 16 else "<u2").tobytes()],
                               pa.binary()),
             "sent": pa.array([sent], pa.list_(pa.struct(
@@ -292,7 +299,7 @@ def score_words(docs: DataFrame, model: tuple) -> DataFrame:
                     "words": pa.array([int((counts > 0).sum())] + [0] * (n - 1), pa.int64())})
 
     read = store_table(map_text(docs, collect, "block long, doc_id array<long>, held_out array<boolean>, "
-                                "size array<long>, n_bytes array<long>, spelled binary, "
+                                "size array<long>, n_bytes array<long>, spelled binary, rest array<double>, "
                                 "index binary, sent array<struct<part:int,keys:binary,"
                                 "times:binary>>"), "lm_words")
     members = F.collect_list(F.struct("block", "sent.keys", "sent.times"))
@@ -304,9 +311,9 @@ def score_words(docs: DataFrame, model: tuple) -> DataFrame:
 
     def score(batches):
         for rows in batches:
-            for docs_of, held_out, size, n_bytes, spelled, index, back in zip(*(
+            for docs_of, held_out, size, n_bytes, spelled, rest, index, back in zip(*(
                     rows.column(c) for c in ("doc_id", "held_out", "size", "n_bytes", "spelled",
-                                             "index", "back"))):
+                                             "rest", "index", "back"))):
                 back = sorted(back.as_py(), key=lambda x: x["part"])
                 counts = np.frombuffer(b"".join(x["counts"] for x in back), dtype="<i8")
                 size = size.values.to_numpy()
@@ -314,8 +321,9 @@ def score_words(docs: DataFrame, model: tuple) -> DataFrame:
                 words = np.frombuffer(index.as_buffer(), dtype=wide).astype(np.int64)
                 own = counts[words]
                 bounds = np.append(0, np.cumsum(size))
-                found = mixed_scores(np.frombuffer(spelled.as_buffer(), dtype="<f4"), words,
-                                     own / max(tokens, 1), bounds) / np.log(10)
+                spelled = np.frombuffer(spelled.as_buffer(), dtype="<f2").astype(np.float64)
+                found = (mixed_scores(spelled, words, own / max(tokens, 1), bounds)
+                         + rest.values.to_numpy()) / np.log(10)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": docs_of.values, "held_out": held_out.values, "score": found,
                     "bits_per_byte": -found * np.log2(10) / np.maximum(n_bytes.values.to_numpy(), 1),
