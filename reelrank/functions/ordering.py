@@ -103,16 +103,3 @@ def binary_prefix_key(c: str | Column, nbytes: int = 6) -> Column:
     text = F.col(c) if isinstance(c, str) else c
     hexed = F.rpad(F.hex(F.substring(F.encode(text, "UTF-8"), 1, nbytes)), 2 * nbytes, "0")
     return F.conv(hexed, 16, 10).cast("double")
-
-
-def range_bucket(df: DataFrame, col: str, buckets: int = 256) -> Column:
-    """Equal-width bucket of an integer column between its min and max.
-
-    The two bounds come from one aggregate (two numbers to the driver); the
-    bucket never decreases as the column grows.
-    """
-    lo, hi = df.agg(F.min(col), F.max(col)).first()
-    if lo is None:
-        return F.lit(0).cast("long")
-    width = (hi - lo + 1) / float(buckets)
-    return F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).cast("long")

@@ -81,6 +81,15 @@ def normalize_text(c: str | Column, stopwords: list[str] | tuple[str, ...]) -> C
     return F.array_join(kept, " ")
 
 
+def is_id_list(c: str | Column) -> Column:
+    """Whether a text is an id list such as ``[3, 41]`` or ``['3', '41',]`` (NULL stays NULL)."""
+    text = _col(c)
+    inner = F.regexp_replace(F.regexp_extract(text, r"(?s)^\[(.*)\]\z", 1), r",\s*\z", "")
+    # Element by element, so a list of any length is checked in constant depth.
+    listed = F.forall(F.split(inner, ","), lambda x: x.rlike(r"^\s*" + _ELEM + r"\s*\z"))
+    return text.rlike(r"^\[\s*\]\z") | listed
+
+
 def parse_id_list(c: str | Column) -> Column:
     """Parse list text such as ``[3, 41]`` or ``['3', '41',]`` to ``array<bigint>``.
 
@@ -90,11 +99,7 @@ def parse_id_list(c: str | Column) -> Column:
     text = _col(c)
     ids = F.transform(F.regexp_extract_all(text, F.lit(r"-?[0-9]+"), 0),
                       lambda x: x.try_cast("bigint"))
-    inner = F.regexp_replace(F.regexp_extract(text, r"(?s)^\[(.*)\]\z", 1), r",\s*\z", "")
-    # Element by element, so a list of any length is checked in constant depth.
-    listed = F.forall(F.split(inner, ","), lambda x: x.rlike(r"^\s*" + _ELEM + r"\s*\z"))
-    return (F.when(text.rlike(r"^\[\s*\]\z") | listed, ids)
-             .otherwise(F.array().cast("array<bigint>")))
+    return F.when(is_id_list(text), ids).otherwise(F.array().cast("array<bigint>"))
 
 
 def split_raw_tokens(c: str | Column, sep: str = ", ") -> Column:

@@ -71,6 +71,37 @@ LEFT JOIN after a ON a.user_id = d.user_id AND a.movie_id = d.movie_id
 """
 
 
+CANDIDATE_COVERAGE_SQL = """
+WITH lists AS (SELECT user_id, count(DISTINCT movie_id) AS n FROM candidates
+               WHERE movie_id IS NOT NULL GROUP BY user_id),
+names AS (SELECT unnest(['log', 'target', 'candidate']) AS population),
+u AS (SELECT 'log' AS population, user_id FROM watch_log WHERE user_id IS NOT NULL
+      UNION SELECT 'target', user_id FROM target_users
+      UNION SELECT 'candidate', user_id FROM candidates)
+SELECT names.population, count(u.user_id) AS users, count(lists.n) AS with_list,
+       count(lists.n) / nullif(count(u.user_id), 0) AS share,
+       count(*) FILTER (WHERE lists.n < 20) AS short_lists
+FROM names LEFT JOIN u USING (population) LEFT JOIN lists ON lists.user_id = u.user_id
+GROUP BY names.population
+"""
+
+
+def candidate_coverage(cands: DataFrame, populations: dict[str, DataFrame],
+                       k: int = 20) -> DataFrame:
+    """Per population: its users, those with a candidate list, and lists shorter than ``k``."""
+    lists = cands.groupBy("user_id").agg(F.count_distinct("movie_id").alias("n"))
+    rows = None
+    for name, users in populations.items():
+        own = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+        row = own.join(lists, "user_id", "left").agg(
+            F.count(F.lit(1)).alias("users"), F.count("n").alias("with_list"),
+            F.count_if(F.col("n") < k).alias("short_lists"))
+        row = row.select(F.lit(name).alias("population"), "users", "with_list",
+                         F.try_divide("with_list", "users").alias("share"), "short_lists")
+        rows = row if rows is None else rows.unionByName(row)
+    return rows
+
+
 def load_candidates(raw: DataFrame, rank_col: str = "rank_sasrec") -> DataFrame:
     """Rows with a movie; float ids become integers and the rank column is ``rank``."""
     return (raw.where(F.col("movie_id").isNotNull())

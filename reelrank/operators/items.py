@@ -20,6 +20,7 @@ from reelrank.functions.text import (
     ACTOR_JUNK, delete_chars, normalize_text, parse_id_list, split_raw_tokens,
     strip_punctuation,
 )
+from reelrank.sources.sinks import store_table
 from reelrank.sources.tables import with_file_order
 
 ITEM_FEATURES = [
@@ -204,8 +205,11 @@ def _catalog_ids(movies: DataFrame) -> DataFrame:
 
 def item_watch_counts(log: DataFrame, movies: DataFrame) -> DataFrame:
     """All-time events with a user, per catalog movie (0 when none)."""
-    counts = (log.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-              .groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")))
+    return _watch_counts(movie_days(log), movies)
+
+
+def _watch_counts(days: DataFrame, movies: DataFrame) -> DataFrame:
+    counts = days.groupBy("movie_id").agg(F.sum("with_user").alias("n"))
     return (_catalog_ids(movies).join(counts, "movie_id", "left")
             .select("movie_id", F.coalesce("n", F.lit(0)).cast("long").alias("watched_in_all_time")))
 
@@ -239,10 +243,15 @@ def _day_number(c: Column, axis: str) -> Column:
     raise ValueError(f"axis must be one of {DAY_AXES}, got {axis!r}")
 
 
-def _day_counts(log: DataFrame, axis: str = "day_of_year") -> DataFrame:
-    return (log.where(F.col("movie_id").isNotNull() & F.col("datetime").isNotNull())
+def movie_days(log: DataFrame, axis: str = "day_of_year") -> DataFrame:
+    """Events, events with a user and first row id per movie and day (NULL: undated).
+
+    All watch statistics of a movie follow from this small table.
+    """
+    return (log.where(F.col("movie_id").isNotNull())
             .groupBy("movie_id", _day_number(F.col("datetime"), axis).alias("doy"))
-            .agg(F.count(F.lit(1)).alias("c")))
+            .agg(F.count(F.lit(1)).alias("c"), F.count("user_id").alias("with_user"),
+                 F.min("id").alias("first_id")))
 
 
 def item_watch_timing(log: DataFrame, movies: DataFrame, newest: int,
@@ -255,10 +264,14 @@ def item_watch_timing(log: DataFrame, movies: DataFrame, newest: int,
     numbers the days by day of year (the feature as trained) or by days
     since the epoch, which keeps differences non-negative across New Year.
     """
-    days = _day_counts(log, axis)
+    return _watch_timing(movie_days(log, axis), movies, newest, axis)
+
+
+def _watch_timing(days: DataFrame, movies: DataFrame, newest: int,
+                  axis: str = "day_of_year") -> DataFrame:
     w_all = Window.partitionBy("movie_id")
     w_run = w_all.orderBy("doy").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = (days.withColumn("n", F.sum("c").over(w_all))
+    d = (days.where(F.col("doy").isNotNull()).withColumn("n", F.sum("c").over(w_all))
              .withColumn("cum", F.sum("c").over(w_run))
              .withColumn("mean", F.sum(F.col("c") * F.col("doy")).over(w_all) / F.col("n")))
     pos95 = F.rint(F.lit(0.95) * (F.col("n") - 1))
@@ -307,8 +320,12 @@ def popularity_rank(log: DataFrame, movies: DataFrame) -> DataFrame:
     Every logged movie takes a rank, in the catalog or not.  Ranks are
     computed with bucketed global positions, never in one task.
     """
-    counts = (log.where(F.col("movie_id").isNotNull())
-              .groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first_id")))
+    return _popularity_rank(movie_days(log), movies)
+
+
+def _popularity_rank(days: DataFrame, movies: DataFrame) -> DataFrame:
+    counts = days.groupBy("movie_id").agg(F.sum("c").alias("n"),
+                                          F.min("first_id").alias("first_id"))
     key = -F.col("n").cast("double") + F.col("first_id").cast("double") / F.lit(2.0 ** 63)
     ranked = global_position(counts, [F.desc("n"), F.asc("first_id"), F.asc("movie_id")], key,
                              col="popularity_rank")
@@ -353,16 +370,20 @@ def clean_catalog(movies: DataFrame, delete_ids: list[int] | None = None,
 
 def item_features(log: DataFrame, movies: DataFrame, staff: DataFrame, genres: DataFrame,
                   newest: int, stopwords) -> DataFrame:
-    """The 23-column item feature table, one row per catalog movie."""
+    """The 23-column item feature table, one row per catalog movie.
+
+    The log is read once, into a stored table of days per movie.
+    """
+    days = store_table(movie_days(log), "movie_days")
     rel = release_features(movies)
     genre_freq = genre_frequency(movies)
-    pop = popularity_rank(log, movies)
+    pop = _popularity_rank(days, movies)
     catalog = movies.select(
         F.col("id").alias("movie_id"),
         F.lower("name").alias("name"),
         F.lower(F.coalesce("countries", F.lit("None"))).alias("countries"))
-    table = (item_watch_timing(log, movies, newest)
-             .join(item_watch_counts(log, movies), "movie_id")
+    table = (_watch_timing(days, movies, newest)
+             .join(_watch_counts(days, movies), "movie_id")
              .join(catalog, "movie_id")
              .join(rel, "movie_id")
              .join(normalize_description(movies, stopwords), "movie_id")

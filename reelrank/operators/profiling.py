@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.calendar import parse_date_text
 from reelrank.operators.events import CLEAN_LOG_SQL, EVENT_FEATURES_SQL, REPEAT_WATCH_COUNTS_SQL
 from reelrank.operators.items import (
     ITEM_DIRECTORS_SQL, PUBLICATION_PARTS_SQL, RELEASE_FEATURES_SQL, publication_parts,
@@ -114,6 +115,48 @@ def duplicate_movies(movies: DataFrame, directors: DataFrame) -> DataFrame:
         .select("movie_id", "name", "group_size")
 
 
+#: Columns by which catalog movies are checked for duplicates.
+MOVIE_KEYS = {"movie_id": ["movie_id"], "name": ["name"],
+              "name_genres": ["name", "countries", "genres", "director"],
+              "name_year": ["name", "countries", "release_year", "director"]}
+
+DUPLICATE_AUDIT_SQL = f"""
+WITH m AS (SELECT m.id, m.name, m.countries, m.genres, d.director, r.release_year
+           FROM movies m LEFT JOIN ({ITEM_DIRECTORS_SQL}) d ON d.movie_id = m.id
+           LEFT JOIN ({RELEASE_FEATURES_SQL}) r ON r.movie_id = m.id),
+g AS (SELECT 'movie_id' AS key_name, count(*) AS n FROM m GROUP BY id
+      UNION ALL SELECT 'name', count(*) FROM m GROUP BY name
+      UNION ALL SELECT 'name_genres', count(*) FROM m GROUP BY name, countries, genres, director
+      UNION ALL SELECT 'name_year', count(*) FROM m GROUP BY name, countries, release_year, director
+      UNION ALL SELECT 'log_id', count(*) FROM watch_log GROUP BY id)
+SELECT key_name, CAST(sum(n) AS BIGINT) AS total_rows,
+       CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS duplicate_rows,
+       count(*) FILTER (WHERE n > 1) AS duplicate_groups
+FROM g GROUP BY key_name
+"""
+
+
+def count_duplicates(df: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """One row: how many rows share all ``keys`` with another row (NULLs are equal)."""
+    n = F.col("n")
+    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+            .agg(F.coalesce(F.sum(n), F.lit(0)).alias("total_rows"),
+                 F.coalesce(F.sum(F.when(n > 1, n)), F.lit(0)).alias("duplicate_rows"),
+                 F.count_if(n > 1).alias("duplicate_groups"))
+            .select(F.lit(name).alias("key_name"), "*"))
+
+
+def duplicate_audit(raw_log: DataFrame, movies: DataFrame, directors: DataFrame) -> DataFrame:
+    """Duplicate counts of the log's ids and of every key in ``MOVIE_KEYS``."""
+    named = (movies.withColumnRenamed("id", "movie_id")
+             .withColumn("release_year", F.year(parse_date_text("year")))
+             .join(directors, "movie_id", "left"))
+    out = count_duplicates(raw_log, "log_id", ["id"])
+    for name, keys in MOVIE_KEYS.items():
+        out = out.unionByName(count_duplicates(named, name, keys))
+    return out
+
+
 def equal_width_bin(v, lo: float, width: float, bins: int):
     """1-based bin of ``v`` where bin i holds ``lo+(i-1)*width <= v < lo+i*width``.
 

@@ -20,22 +20,39 @@ from reelrank.operators import items as I
 from reelrank.operators import popularity as P
 from reelrank.operators import profiling as PR
 from reelrank.operators import similarity as S
-from reelrank.session import configure
+from reelrank.operators import validation as V
+from reelrank.session import configure, fresh_location
 from reelrank.sources.sinks import export_list_csv, store_table
-from reelrank.sources.tables import TABLES, read_table
+from reelrank.sources.tables import TABLES, read_csv_table, read_table, table_path
 
 
 class Inputs:
-    """Lazy access to the service tables of one data folder."""
+    """Lazy access to the service tables of one data folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``replaced`` tables stand in for the stored ones of the same name.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, **replaced: DataFrame):
         self.spark = configure(spark)
         self.data_dir = data_dir
+        self.replaced = replaced
         self._newest = None
 
     def table(self, name: str) -> DataFrame:
+        if name in self.replaced:
+            return self.replaced[name]
         return read_table(self.spark, self.data_dir, name)
 
+    def replace(self, **tables: DataFrame) -> Inputs:
+        """The same inputs with other tables in place of some."""
+        return Inputs(self.spark, self.data_dir, **{**self.replaced, **tables})
+
+    def split_log(self, holdout_days: int) -> tuple[Inputs, DataFrame]:
+        """Inputs whose log ends ``holdout_days`` before the newest day, and the later rows."""
+        cut = F.timestamp_micros(F.lit(E.recent_cutoff_micros(self.newest, holdout_days)))
+        early = self.raw_log.where(F.col("datetime") < cut)
+        return self.replace(watch_log=early), self.raw_log.where(F.col("datetime") >= cut)
+
     @property
     def raw_log(self) -> DataFrame:
         return self.table("watch_log")
@@ -62,6 +79,19 @@ class Inputs:
 
 # ------------------------------------------------------------ ingestion
 
+def import_csv_files(spark: SparkSession, csv_dir: str, names: tuple[str, ...] = TABLES) -> str:
+    """Load the named ``<name>.csv`` of a folder as typed tables; returns the new data folder.
+
+    All jobs run on the returned folder as on any other.
+    """
+    configure(spark)
+    data_dir = fresh_location(spark, "imported")
+    for name in names:
+        store_table(read_csv_table(spark, f"{csv_dir}/{name}.csv", name), name,
+                    path=table_path(data_dir, name))
+    return data_dir
+
+
 def ingest_watch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, deduplicated watch log, written as a table and read back."""
     return store_table(Inputs(spark, data_dir).log, "watch_log_clean")
@@ -319,6 +349,26 @@ def duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.duplicate_movies(inp.movies, I.item_directors(inp.movies, inp.table("staff")))
 
 
+def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return PR.duplicate_audit(inp.raw_log, inp.movies,
+                              I.item_directors(inp.movies, inp.table("staff")))
+
+
+def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faults per checked column; the faulty rows are set aside in a table."""
+    inp = Inputs(spark, data_dir)
+    return V.count_faults(store_table(V.all_faulty_rows({t: inp.table(t) for t in TABLES}),
+                                      "faulty_rows"))
+
+
+def candidate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return C.candidate_coverage(inp.candidates, {
+        "log": inp.raw_log, "target": inp.table("target_users"),
+        "candidate": inp.table("candidates")}, 20)
+
+
 def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return PR.numeric_histogram(inp.spark, inp.log, "duration", 100, 0.0, 20000.0)

@@ -84,16 +84,19 @@ def _seen_pairs(log: DataFrame) -> DataFrame:
             .select("user_id", "movie_id").distinct())
 
 
-def score_factor_top_n(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    """Top ``n`` unseen movies per warm user scored by the saved factor model."""
+def factor_candidates(inp: Inputs, n: int = 100, **params) -> DataFrame:
+    """Top ``n`` unseen movies per warm user by a factor model of the inputs' log."""
     from pyspark.ml.recommendation import ALSModel
-    inp = Inputs(spark, data_dir)
-    run = fit_factor_model(inp)
+    run = fit_factor_model(inp, **params)
     warm = E.warm_users(inp.raw_log, 3)
     return FA.score_top_n(ALSModel.load(run.model_path), run.index, warm,
                           _seen_pairs(inp.raw_log), n)
 
 
+def score_factor_top_n(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    return factor_candidates(Inputs(spark, data_dir), n)
+
+
 def generate_candidates(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """Factor-model candidates for every warm user, written as a table."""
     return store_table(score_factor_top_n(spark, data_dir, n), "generated_candidates")
@@ -137,6 +140,7 @@ def train_ranker(inp: Inputs, holdout_days: int = 14, seed: int = 42, **params)
     labels = store_table(
         C.time_split_labels(cands, inp.log, inp.newest, holdout_days)
         .join(warm.select("user_id"), "user_id", "left_semi"), "ranker_labels")
+    R.check_both_classes(labels)
     pos = labels.where(F.col("target") == 1)
     neg = C.balance_negatives(pos, labels.where(F.col("target") == 0), 1.0, seed)
     rows = C.labelled_pairs(pos, neg, C.split_by_user(warm, 0.2, 1))
@@ -208,29 +212,127 @@ def rank_by_probability(scored: DataFrame, cands: DataFrame, k: int = 20) -> Dat
     return C.collect_ranked(top, "position")
 
 
-def recommend_all(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The whole service run; returns (user_id, movie_ids) and exports a list file."""
-    inp = Inputs(spark, data_dir)
+def ranked_lists(inp: Inputs, model_path: str, k: int = 20) -> DataFrame:
+    """Write the feature tables of the whole log and rank each user's candidates."""
     clean = store_table(inp.log, "watch_log_clean")
     events = store_table(E.event_features(clean, inp.newest), "event_features")
     users = store_table(E.user_features(events), "user_features")
     items = store_table(I.item_features(clean, inp.movies, inp.table("staff"),
                                         inp.table("genres"), inp.newest, default_stopwords()),
                         "item_features")
-    generate_candidates(spark, data_dir)
-    run = train_ranker(inp)
     # Serving features come from the tables just written, not recomputed.
     cands = store_table(C.dedupe_candidates(inp.candidates), "serving_candidates")
     sims = S.recent_item_similarity(cands, E.last_events(clean, 2),
                                     S.tfidf(I.combined_text_of(items)))
     rows = R.pair_features(cands, users, items, sims).select(
         "user_id", "movie_id", *R.MODEL_FEATURES)
-    scored = R.score(R.load_model(run.model_path), rows, ["user_id", "movie_id"])
-    ranked = rank_by_probability(scored, cands, k)
+    scored = R.score(R.load_model(model_path), rows, ["user_id", "movie_id"])
+    return rank_by_probability(scored, cands, k)
+
+
+def popular_lists(inp: Inputs, users: DataFrame, k: int = 20) -> DataFrame:
+    """Recently popular movies that each of the given users has not watched."""
     pool = P.popular_items(inp.raw_log, 30, 20, inp.newest)
-    fallback = P.recommend_popular_unseen(P.fallback_users(inp.raw_log, inp.table("candidates")),
-                                          inp.raw_log, pool, k)
-    result = store_table(ranked.unionByName(fallback), "recommendations")
-    export_list_csv(result.select("user_id", list_as_text("movie_ids").alias("movie_ids")),
+    return P.recommend_popular_unseen(users, inp.raw_log, pool, k)
+
+
+def _export(lists: DataFrame) -> None:
+    export_list_csv(lists.select("user_id", list_as_text("movie_ids").alias("movie_ids")),
                     "recommendations_csv")
+
+
+def recommend_all(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The whole service run; returns (user_id, movie_ids) and exports a list file."""
+    inp = Inputs(spark, data_dir)
+    generate_candidates(spark, data_dir)
+    ranked = ranked_lists(inp, train_ranker(inp).model_path, k)
+    fallback = popular_lists(inp, P.fallback_users(inp.raw_log, inp.table("candidates")), k)
+    result = store_table(ranked.unionByName(fallback), "recommendations")
+    _export(result)
     return result
+
+
+def _with_generated(inp: Inputs, n: int = 100) -> Inputs:
+    """Inputs whose candidate table is generated from their own log."""
+    found = store_table(factor_candidates(inp, n), "generated_candidates")
+    return inp.replace(candidates=found.withColumnRenamed("rank", "rank_sasrec"))
+
+
+def train_on_generated(inp: Inputs, holdout_days: int = 14) -> RankerRun:
+    """Train the re-ranker on candidates generated from the log before its labels' cutoff."""
+    early, _ = inp.split_log(holdout_days)
+    return train_ranker(inp.replace(candidates=_with_generated(early).table("candidates")),
+                        holdout_days)
+
+
+def recommend_from_log(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The whole service run without an external candidate table, exported as a list file.
+
+    ``source`` tells whether a user's list comes from the model or is the popular fallback.
+    """
+    inp = Inputs(spark, data_dir)
+    run = train_on_generated(inp)
+    inp = _with_generated(inp)
+    ranked = ranked_lists(inp, run.model_path, k).withColumn("source", F.lit("model"))
+    fallback = popular_lists(inp, P.fallback_users(inp.raw_log, inp.table("candidates")), k)
+    lists = ranked.unionByName(fallback.withColumn("source", F.lit("popular")))
+    result = store_table(lists.select("user_id", "source", "movie_ids"), "recommendations")
+    _export(result)
+    return result
+
+
+# ------------------------------------------------------ offline quality
+
+def service_recall_at_k(spark: SparkSession, data_dir: str, holdout_days: int = 10,
+                        k: int = 20) -> DataFrame:
+    """Recall of the served lists and of the popular fallback on held-out days.
+
+    One row per source of candidates: the external table, or generated from the log.
+    Everything is learned from the log before the held-out days.
+    """
+    inp, later = Inputs(spark, data_dir).split_log(holdout_days)
+    truth = later.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()) \
+        .select("user_id", "movie_id").distinct()
+    users = truth.select("user_id").distinct()
+    popular = store_table(popular_lists(inp, users, k), "held_out_popular_lists")
+    fallback = P.recall_at_k(popular, truth, k).select(
+        F.col("recall_at_k").alias("fallback_recall"))
+    out = None
+    for source in ("external", "generated"):
+        run = train_ranker(inp) if source == "external" else train_on_generated(inp)
+        served = inp if source == "external" else _with_generated(inp)
+        ranked = store_table(ranked_lists(served, run.model_path, k)
+                             .join(users, "user_id", "left_semi"), "held_out_lists")
+        lists = ranked.unionByName(popular.join(ranked, "user_id", "left_anti"))
+        row = P.recall_at_k(lists, truth, k).select(
+            F.lit(source).alias("source"), "users",
+            ranked.select(F.count(F.lit(1))).scalar().alias("ranked_users"),
+            F.col("recall_at_k").alias("service_recall"), fallback.scalar().alias("fallback_recall"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+#: Factor model settings that are compared: factors, iterations, weight of watched pairs.
+FACTOR_SETTINGS = ((64, 10, 1.0), (64, 10, 20.0), (16, 10, 20.0))
+
+
+def factor_recall_at_k(spark: SparkSession, data_dir: str, holdout_days: int = 10,
+                       k: int = 100, settings=FACTOR_SETTINGS) -> DataFrame:
+    """Recall of factor candidates on held-out days, per model setting.
+
+    Counted over warm users who later watched a movie that was new to them.
+    """
+    inp, later = Inputs(spark, data_dir).split_log(holdout_days)
+    truth = store_table(
+        later.where(F.col("movie_id").isNotNull()).select("user_id", "movie_id").distinct()
+        .join(E.warm_users(inp.raw_log, 3), "user_id", "left_semi")
+        .join(_seen_pairs(inp.raw_log), ["user_id", "movie_id"], "left_anti"), "held_out_new_movies")
+    out = None
+    for factors, iterations, confidence in settings:
+        found = factor_candidates(inp, k, rank=factors, max_iter=iterations, alpha=confidence)
+        row = P.recall_at_k(C.collect_ranked(found, "rank"), truth, k).select(
+            F.lit(factors).alias("factors"), F.lit(iterations).alias("iterations"),
+            F.lit(float(confidence)).alias("confidence"), "users", "recall_at_k")
+        row = store_table(row, "factor_recall")
+        out = row if out is None else out.unionByName(row)
+    return out

@@ -7,7 +7,7 @@ schema (no inference), so a column that changes type upstream fails at read
 time instead of silently corrupting features.
 
 Tables are read from Parquet by default; CSV with a header (the format the
-catalog is often delivered in) is supported by :func:`read_csv_table`.
+catalog is often delivered in) is loaded with :func:`read_csv_table`.
 """
 
 from __future__ import annotations
@@ -84,18 +84,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str,
-                   multiline: bool = False) -> DataFrame:
-    """Read one service table from CSV with a header and its explicit schema.
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one service table from CSV with a header, typed by its schema.
 
-    Catalog files carry free text with embedded newlines; pass
-    ``multiline=True`` for them.  Such files cannot be split across tasks,
-    so convert them to Parquet once and read that afterwards.
+    Columns are found by their header name.  Quoted fields may hold commas, line
+    breaks and doubled quotes; an empty field, quoted or not, is NULL.  Such files
+    cannot be split across tasks, so load them once and work on the typed table.
     """
-    reader = spark.read.schema(SCHEMAS[name]).option("header", True)
-    if multiline:
-        reader = reader.option("multiLine", True).option("escape", '"')
-    return reader.csv(path)
+    rows = (spark.read.option("header", True).option("multiLine", True).option("lineSep", "\n")
+            .option("escape", '"').option("nullValue", "").csv(path))
+    return rows.select(*[F.nullif(F.col(f"`{f.name}`"), F.lit("")).cast(f.dataType).alias(f.name)
+                         for f in SCHEMAS[name].fields])
 
 
 def with_file_order(df: DataFrame, col: str = "file_order") -> DataFrame:

@@ -68,6 +68,8 @@ CASES = {
     "publication_calendar": (jobs.publication_calendar, profiling.PUBLICATION_CALENDAR_SQL),
     "duplicate_log_ids": (jobs.duplicate_log_ids, profiling.DUPLICATE_LOG_IDS_SQL),
     "duplicate_movies": (jobs.duplicate_movies, profiling.DUPLICATE_MOVIES_SQL),
+    "duplicate_audit": (jobs.duplicate_audit, profiling.DUPLICATE_AUDIT_SQL),
+    "candidate_coverage": (jobs.candidate_coverage, candidates.CANDIDATE_COVERAGE_SQL),
     "duration_histogram": (jobs.duration_histogram, profiling.DURATION_HISTOGRAM_SQL),
     "watched_pct_histogram": (jobs.watched_pct_histogram, profiling.WATCHED_PCT_HISTOGRAM_SQL),
     "time_histogram": (jobs.time_histogram, profiling.TIME_HISTOGRAM_SQL),
