@@ -143,6 +143,7 @@ def spans_of(members: pa.StructArray, entry: np.ndarray, step: np.ndarray, width
     cut = np.flatnonzero(new)
     return pa.RecordBatch.from_pydict({
         "doc_id": pa.array(members.field("doc_id").to_numpy()[entry[cut[:-1]]], pa.int64()),
+        "first": members.field("start").take(pa.array(entry[cut[:-1]])),
         "start": pa.array(place[cut[:-1]], pa.int32()),
         "end": pa.array(place[cut[1:] - 1] + width, pa.int32())})
 
@@ -163,9 +164,10 @@ def repeated_spans(docs: DataFrame, units: Units, width: int, gram: int,
     shared = distinct.groupBy("trigger").agg(F.count(F.lit(1)).alias("variants"),
                                              F.sum("times").alias("uses")).where("uses > 1")
     entries = store_table(distinct.join(shared.hint("merge"), "trigger"), "repeats_dictionary")
-    known = entries.where("times > 1").select("trigger", "phrase", "n", F.col("at.doc_id").alias("low"))
-    whole = (parsed.join(known.hint("merge"), ["trigger", "phrase", "n"])
-             .where("doc_id > low" if later_only else "true")
+    known = entries.where("times > 1").select("trigger", "phrase", "n", F.col("at.doc_id").alias("low"),
+                                              F.col("at.start").alias("first"))
+    places = parsed.join(known.hint("merge"), ["trigger", "phrase", "n"])
+    whole = (places.where("doc_id > low" if later_only else "true")
              .select("doc_id", "start", (F.col("start") + F.col("n") + width - 1).alias("end")))
 
     mixed = (entries.where("variants > 1").select(
@@ -213,8 +215,18 @@ def repeated_spans(docs: DataFrame, units: Units, width: int, gram: int,
 
     members = F.collect_list(F.struct("doc_id", "start", "times", "steps", "codes"))
     partly = (opened.groupBy("group", "part").agg(members.alias("members"))
-              .mapInArrow(compare, "doc_id long, start int, end int"))
-    return (whole.union(partly).groupBy("doc_id")
+              .mapInArrow(compare, "doc_id long, first int, start int, end int"))
+    if later_only:
+        # One place stands for its phrase; the same document may hold the phrase again.
+        again = places.where("doc_id = low and start > first").select(
+            F.col("doc_id").alias("low"), F.col("first").alias("at"), (F.col("start") - F.col("first")).alias("shift"))
+        again = again.groupBy("low", "at").agg(F.collect_list("shift").alias("shifts"))
+        partly = (partly.join(again, (F.col("doc_id") == F.col("low")) & (F.col("first") == F.col("at")), "left")
+                  .withColumn("shift", F.explode(F.concat(F.array(F.lit(0)), F.coalesce(
+                      "shifts", F.array().cast("array<int>")))))
+                  .select("doc_id", (F.col("start") + F.col("shift")).alias("start"),
+                          (F.col("end") + F.col("shift")).alias("end")))
+    return (whole.union(partly.select("doc_id", "start", "end")).groupBy("doc_id")
             .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
 

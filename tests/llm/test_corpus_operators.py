@@ -136,6 +136,17 @@ def test_repeated_words_and_bytes(docs, texts):
     assert substrings.drop_repeated_words(docs).columns == docs.columns
 
 
+def test_passage_repeated_inside_a_later_document(spark):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(400)]
+    passage = prose(rng, words, 60)
+    twice = " ".join([prose(rng, words, 70), passage, prose(rng, words, 70)])
+    docs = spark.createDataFrame([(1, prose(rng, words, 30) + " " + passage + " " + prose(rng, words, 30)),
+                                  (2, twice + " " + twice)], "doc_id long, text string")
+    found = {r["doc_id"]: r["n_removed"] for r in substrings.drop_repeated_words(docs, measure=True).collect()}
+    assert found == {1: 0, 2: 120}
+
+
 def test_quality_statistics_and_verdict(spark):
     rng = random.Random(2)
     good, junk = [f"good{i}" for i in range(60)], [f"junk{i} |" for i in range(60)]
