@@ -15,8 +15,9 @@ the stretch that the windows of one trigger span.
   repeats; or the phrases of a few triggers make up a shard with an FM-index, which
   is searched backwards from the end of every window.
 
-A trigger that very many different phrases share is always ordered, split by window
-hash, so no task gets an unbounded group.  Windows are equal when their 64-bit hashes
+Phrases of a trigger that very many different ones share never meet in one task: their
+windows are counted by hash, which adds up before the shuffle, and the counts are joined
+back to the windows.  Windows are equal when their 64-bit hashes
 are, or in an index when the 32-bit codes of all their units are.
 """
 
@@ -27,17 +28,16 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.fmindex import FMIndex
-from reelrank.llm.textblocks import TextBlock, map_text, span_hashes, window_hashes
+from reelrank.llm.textblocks import TextBlock, map_text, repeated, span_hashes, window_hashes
 from reelrank.sources.sinks import store_table
 
 PHRASES_PER_GROUP = 2000
 #: Bytes of unit codes in one index, unless a single group of triggers has more.
 SHARD_BYTES = 1 << 21
-INDEXED = -1
 _PLACE = np.uint64((1 << 28) - 1)
 
 Units = Callable[[TextBlock], tuple[np.ndarray, np.ndarray]]
@@ -117,22 +117,14 @@ def search_shard(members: pa.StructArray, width: int) -> tuple[np.ndarray, np.nd
     return entry[again], step[again]
 
 
-def order_windows(members: pa.StructArray, later_only: bool) -> tuple[np.ndarray, np.ndarray]:
+def order_windows(members: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
     """Phrase and step of every window whose hash another one has too."""
-    doc, times = (members.field(c).to_numpy() for c in ("doc_id", "times"))
     keys = np.frombuffer(b"".join(members.field("codes").to_pylist()), dtype=np.uint64)
-    steps = np.frombuffer(b"".join(members.field("steps").to_pylist()), dtype="<i2")
-    entry = np.repeat(np.arange(len(doc)), pc.binary_length(members.field("codes")).to_numpy() // 8)
-    order = np.lexsort((doc[entry], keys))
-    ranked = keys[order]
-    first = np.searchsorted(ranked, ranked)
-    again = np.zeros(len(keys), dtype=bool)
-    if later_only:
-        again[order] = doc[entry[order]] > doc[entry[order[first]]]
-    else:
-        again[order] = np.searchsorted(ranked, ranked, side="right") - first > 1
-        again &= times[entry] == 1
-    return entry[again], steps[again]
+    n = pc.binary_length(members.field("codes")).to_numpy() // 8
+    entry = np.repeat(np.arange(len(n)), n)
+    step = np.arange(len(entry)) - np.repeat(np.cumsum(n) - n, n)
+    again = repeated(keys) & (members.field("times").to_numpy()[entry] == 1)
+    return entry[again], step[again]
 
 
 def spans_of(members: pa.StructArray, entry: np.ndarray, step: np.ndarray, width: int) -> pa.RecordBatch:
@@ -148,6 +140,45 @@ def spans_of(members: pa.StructArray, entry: np.ndarray, step: np.ndarray, width
         "end": pa.array(place[cut[1:] - 1] + width, pa.int32())})
 
 
+def with_texts(docs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Texts that hold the place of a dictionary entry, with a list of these entries."""
+    placed = entries.select(F.col("at.doc_id").alias("doc_id"), F.struct(
+        F.col("at.start").alias("start"), "n", "times",
+        F.pmod("trigger", F.lit(1 << 20)).alias("group")).alias("entry"))
+    return join_texts(docs.select("doc_id", "text"),
+                      placed.groupBy("doc_id").agg(F.collect_list("entry").alias("entries")), "inner")
+
+
+def count_windows(docs: DataFrame, entries: DataFrame, units: Units, width: int,
+                  later_only: bool) -> DataFrame:
+    """Stretches of equal windows in phrases whose trigger very many others share.
+
+    Returns the columns of ``spans_of``.
+    """
+    def work(rows: pa.RecordBatch, block: TextBlock) -> pa.RecordBatch:
+        codes, bounds = units(block)
+        keys = window_hashes(codes, width).view(np.int64)
+        found = [(doc, e["start"], e["times"], keys[at + e["start"]:][:e["n"]])
+                 for doc, at, own in zip(rows.column("doc_id").to_pylist(), bounds,
+                                         rows.column("entries").to_pylist()) for e in own]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(v, t) for v, t in zip(zip(*found), (pa.int64(), pa.int32(), pa.int64(),
+                                                          pa.list_(pa.int64())))],
+            ["doc_id", "first", "times", "keys"])
+
+    windows = store_table(map_text(with_texts(docs, entries), work,
+                                   "doc_id long, first int, times long, keys array<long>"),
+                          "repeats_windows")
+    windows = windows.select("doc_id", "first", "times", F.posexplode("keys").alias("step", "key"))
+    seen = (windows.groupBy("key").agg(F.count(F.lit(1)).alias("uses"), F.min("doc_id").alias("low"))
+            .where("uses > 1"))
+    run = F.col("step") - F.row_number().over(Window.partitionBy("doc_id", "first").orderBy("step"))
+    return (windows.join(seen, "key").where("doc_id > low" if later_only else "times = 1")
+            .withColumn("run", run).groupBy("doc_id", "first", "run")
+            .agg((F.col("first") + F.min("step")).alias("start"),
+                 (F.col("first") + F.max("step") + width).alias("end")).drop("run"))
+
+
 def repeated_spans(docs: DataFrame, units: Units, width: int, gram: int,
                    later_only: bool) -> DataFrame:
     """(doc_id, spans): stretches covered by windows that occur elsewhere too.
@@ -170,52 +201,37 @@ def repeated_spans(docs: DataFrame, units: Units, width: int, gram: int,
     whole = (places.where("doc_id > low" if later_only else "true")
              .select("doc_id", "start", (F.col("start") + F.col("n") + width - 1).alias("end")))
 
-    mixed = (entries.where("variants > 1").select(
-        F.col("at.doc_id").alias("doc_id"), F.struct(
-            F.col("at.start").alias("start"), "n", "times",
-            F.pmod("trigger", F.lit(1 << 20)).alias("group"),
-            F.ceil(F.col("variants") / PHRASES_PER_GROUP).cast("int").alias("parts")).alias("entry"))
-        .groupBy("doc_id").agg(F.collect_list("entry").alias("entries")))
-
     def windows(rows: pa.RecordBatch, block: TextBlock) -> pa.RecordBatch | None:
         codes, bounds = units(block)
-        keys = window_hashes(codes, width)
-        out = {k: [] for k in ("group", "part", "doc_id", "start", "times", "steps", "codes")}
+        keys = codes if later_only else window_hashes(codes, width)
+        kind, more = ("<u4", width - 1) if later_only else ("<u8", 0)
+        out = {k: [] for k in _KINDS}
         for doc, at, found in zip(rows.column("doc_id").to_pylist(), bounds,
                                   rows.column("entries").to_pylist()):
             for e in found:
-                first = at + e["start"]
-                if later_only and e["parts"] == 1:
-                    whole_phrase = codes[first:first + e["n"] + width - 1].astype("<u4").tobytes()
-                    for k, v in zip(out, (e["group"], INDEXED, doc, e["start"], e["times"], b"",
-                                          whole_phrase)):
-                        out[k].append(v)
-                    continue
-                own = keys[first:first + e["n"]]
-                side = own % np.uint64(e["parts"])
-                for part in range(e["parts"]):
-                    steps = np.flatnonzero(side == part)
-                    for k, v in zip(out, (e["group"], part, doc, e["start"], e["times"],
-                                          steps.astype("<i2").tobytes(), own[steps].tobytes())):
-                        out[k].append(v)
+                own = keys[at + e["start"]:][:e["n"] + more].astype(kind).tobytes()
+                for k, v in zip(out, (e["group"], doc, e["start"], e["times"], own)):
+                    out[k].append(v)
         return pa.RecordBatch.from_pydict(
             {k: pa.array(v, _KINDS[k]) for k, v in out.items()})
 
-    texts = join_texts(docs.select("doc_id", "text"), mixed, "inner")
-    opened = map_text(texts, windows, "group long, part int, doc_id long, start int, times long, "
-                                      "steps binary, codes binary")
-
     def compare(batches):
         for rows in batches:
-            indexed = pc.equal(rows.column("part"), INDEXED)
-            for members in shards(rows.column("members").filter(indexed)):
-                yield spans_of(members, *search_shard(members, width), width)
-            for group in rows.column("members").filter(pc.invert(indexed)):
-                yield spans_of(group.values, *order_windows(group.values, later_only), width)
-
-    members = F.collect_list(F.struct("doc_id", "start", "times", "steps", "codes"))
-    partly = (opened.groupBy("group", "part").agg(members.alias("members"))
+            if later_only:
+                for members in shards(rows.column("members")):
+                    yield spans_of(members, *search_shard(members, width), width)
+            else:
+                for group in rows.column("members"):
+                    yield spans_of(group.values, *order_windows(group.values), width)
+
+    few = F.col("variants") <= PHRASES_PER_GROUP
+    opened = map_text(with_texts(docs, entries.where(few & (F.col("variants") > 1))), windows,
+                      "group long, doc_id long, start int, times long, codes binary")
+    members = F.collect_list(F.struct("doc_id", "start", "times", "codes"))
+    partly = (opened.groupBy("group").agg(members.alias("members"))
               .mapInArrow(compare, "doc_id long, first int, start int, end int"))
+    if not entries.where(~few).isEmpty():
+        partly = partly.union(count_windows(docs, entries.where(~few), units, width, later_only))
     if later_only:
         # One place stands for its phrase; the same document may hold the phrase again.
         again = places.where("doc_id = low and start > first").select(
@@ -230,8 +246,8 @@ def repeated_spans(docs: DataFrame, units: Units, width: int, gram: int,
             .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
 
-_KINDS = {"group": pa.int64(), "part": pa.int32(), "doc_id": pa.int64(), "start": pa.int32(),
-          "times": pa.int64(), "steps": pa.binary(), "codes": pa.binary()}
+_KINDS = {"group": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(), "times": pa.int64(),
+          "codes": pa.binary()}
 
 
 def span_flags(rows: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:

@@ -15,7 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.llm import (fingerprints, language, lmscore, mixing, neardup, packing, quality,
-                          quotations, substrings)
+                          quotations, repeats, substrings)
+from reelrank.sources.sinks import store_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TOKENIZER = "word_bpe_49k.json"
@@ -136,6 +137,37 @@ def test_repeated_words_and_bytes(docs, texts):
     assert substrings.drop_repeated_words(docs).columns == docs.columns
 
 
+def test_triggers_of_many_phrases_send_one_row_per_phrase(spark, monkeypatch):
+    rng = random.Random(7)
+    words = [f"w{i}" for i in range(400)]
+    passage = prose(rng, words, 60)
+    rows = [(i, " ".join([prose(rng, words, 60), passage, prose(rng, words, 60)])) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    stored = {}
+
+    def store(df, name):
+        stored[name] = store_table(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(repeats, "PHRASES_PER_GROUP", 4)
+    monkeypatch.setattr(repeats, "store_table", store)
+    by_words = {r["doc_id"]: r["n_removed"] for r in substrings.drop_repeated_words(docs, measure=True).collect()}
+    first = {}
+    for i, text in rows:
+        own = text.split(" ")
+        gone = {k for at in range(len(own) - 49) if first.setdefault(tuple(own[at:at + 50]), i) < i
+                for k in range(at, at + 50)}
+        assert by_words[i] == len(gone)
+    many = stored["repeats_dictionary"].where("variants > 4").count()
+    assert 0 < many == stored["repeats_windows"].count()
+    seen = Counter(t[i:i + 200] for _, t in rows for i in range(len(t) - 199))
+    for r in substrings.drop_repeated_bytes(docs, width=200).collect():
+        text = rows[r["doc_id"]][1]
+        gone = {k for i in range(len(text) - 199) if seen[text[i:i + 200]] > 1 for k in range(i, i + 200)}
+        assert r["n_removed"] == len(gone) > 0
+    assert stored["repeats_windows"].count() > 0
+
+
 def test_passage_repeated_inside_a_later_document(spark):
     rng = random.Random(6)
     words = [f"w{i}" for i in range(400)]
