@@ -3,17 +3,19 @@
 Lines that begin with quote marks are quotations; the number of marks is their
 level.  A message's own lines are those without marks.  Every own line and every
 own text as a whole is normalised (letter case, runs of white space) and hashed.
-The quotations of level one are hashed in the same way and joined to the earliest
-message that says the same: the whole quotation first, else its lines, where the
-message that holds the most quoted characters wins.  Deeper levels repeat what
-that message quoted itself, so they need no link of their own.
+The quotations of level one are hashed in the same way and joined to the nearest
+earlier message that says the same.  Level two repeats what that message quoted
+itself, so it tells apart messages that say the same in different conversations: a
+message that agrees in both comes first, then one that agrees in the whole text, else
+the one that holds the most quoted characters in equal lines.
 
 The links form trees.  Each message learns its first message and its distance
 from it by doubling its reach every round, so long threads take few rounds.
 
-Only DataFrame functions run here.  There is one row per distinct passage on the
-side of the originals, so a phrase that everybody writes links to one message and
-never multiplies rows.
+Only DataFrame functions run here.  The nearest original is looked up inside a range
+of message ids, else in the summary of the ranges before, so a phrase that everybody
+writes links every quotation to one message, never multiplies rows and is spread over
+many tasks.
 
 Nulls and odd rows: a null text has no lines and starts a conversation of its
 own; messages link only to smaller ids (ids follow time); rows that repeat an id
@@ -22,12 +24,16 @@ count once; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.sources.sinks import store_table
 
 MARKS = "^(?:[ \\t]*>)+"
+#: Message ids of one range, as a power of two.
+RANGE_BITS = 12
+#: What a quotation and its original have in common, the weakest first.
+LINE, TEXT, TEXT_AND_QUOTATION = range(3)
 
 
 def _hash(text: str | Column) -> Column:
@@ -45,21 +51,39 @@ def quote_levels(messages: DataFrame) -> DataFrame:
 
 def find_replies(messages: DataFrame) -> DataFrame:
     """(message_id, reply_to) of messages whose quotation has an earlier original."""
-    shown = quote_levels(messages).where("level < 2 and trim(said) != ''")
-    lines = shown.select("message_id", "level", _hash("said").alias("passage"),
-                         F.length("said").alias("size"), F.lit(False).alias("whole"))
-    texts = (shown.groupBy("message_id", "level")
-             .agg(F.sort_array(F.collect_list(F.struct("line", "said"))).alias("all"))
-             .select("message_id", "level", _hash(F.array_join("all.said", " ")).alias("passage"),
-                     F.lit(0).alias("size"), F.lit(True).alias("whole")))
-    passages = lines.unionByName(texts)
-    originals = (passages.where("level = 0").groupBy("passage", "whole")
-                 .agg(F.min("message_id").alias("source")))
-    votes = (passages.where("level = 1").join(originals, ["passage", "whole"])
-             .where("source < message_id").groupBy("message_id", "source")
-             .agg(F.max("whole").alias("whole"), F.sum("size").alias("size")))
+    shown = quote_levels(messages).where("level < 3 and trim(said) != ''")
+    lines = shown.where("level < 2").select(
+        "message_id", "level", F.lit(LINE).alias("kind"), _hash("said").alias("passage"),
+        F.length("said").alias("size"))
+    at_level = [F.sort_array(F.collect_list(F.when(F.col("level") == k, F.struct("line", "said"))))
+                for k in range(3)]
+    texts = shown.groupBy("message_id").agg(*[x.alias(f"all{k}") for k, x in enumerate(at_level)])
+    text = [F.when(F.size(f"all{k}") > 0, _hash(F.array_join(f"all{k}.said", " "))) for k in range(3)]
+    texts = texts.select("message_id", *[x.alias(f"text{k}") for k, x in enumerate(text)])
+    whole = [F.struct(F.lit(k).alias("level"), F.lit(kind).alias("kind"), F.when(
+        F.col(f"text{k}").isNotNull(), F.xxhash64(F.lit(kind), f"text{k}", *deeper)).alias("passage"))
+        for k in range(2) for kind, deeper in ((TEXT, []), (TEXT_AND_QUOTATION, [f"text{k + 1}"]))]
+    texts = (texts.select("message_id", F.inline(F.array(*whole))).where("passage is not null")
+             .withColumn("size", F.lit(0)))
+    passages = store_table(lines.unionByName(texts).withColumn(
+        "range", F.shiftright("message_id", RANGE_BITS)), "quotation_passages")
+
+    original = F.when(F.col("level") == 0, F.col("message_id"))
+    before = (Window.partitionBy("passage").orderBy("range")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ranges = (passages.groupBy("passage", "range")
+              .agg(F.max(original).alias("newest"), F.max("level").alias("quoted"))
+              .withColumn("older", F.max("newest").over(before))
+              .where("quoted = 1 and coalesce(newest, older) is not null")
+              .select("passage", "range", "older"))
+    inside = (Window.partitionBy("passage", "range").orderBy("message_id")
+              .rangeBetween(Window.unboundedPreceding, -1))
+    votes = (passages.join(ranges, ["passage", "range"])
+             .withColumn("source", F.coalesce(F.max(original).over(inside), "older"))
+             .where("level = 1 and source is not null").groupBy("message_id", "source")
+             .agg(F.max("kind").alias("kind"), F.sum("size").alias("size")))
     return votes.groupBy("message_id").agg(
-        F.max_by("source", F.struct("whole", "size", -F.col("source"))).alias("reply_to"))
+        F.max_by("source", F.struct("kind", "size", "source")).alias("reply_to"))
 
 
 def thread_messages(messages: DataFrame) -> DataFrame:

@@ -240,6 +240,18 @@ def test_quotations_become_threads(spark):
     assert found[3]["depth"] == 2 and found[2]["text"] == "Yes."
 
 
+def test_equal_answers_stay_in_their_conversations(spark, monkeypatch):
+    # Made-up mails: "Yes." answers two questions, and a copy of the first exchange follows later.
+    mails = [(1, "Tea?"), (2, "Yes.\n> Tea?"), (3, "Rain?"), (4, "Yes.\n> Rain?"),
+             (5, "With milk?\n> Yes.\n>> Tea?"), (6, "Take a coat\n> Yes.\n>> Rain?"),
+             (7, "Tea?"), (8, "Yes.\n> Tea?"), (9, "Sugar?\n> Yes.\n>> Tea?"), (10, "Good\n> yes.")]
+    messages = spark.createDataFrame(mails, "message_id long, text string")
+    for bits in (12, 1):
+        monkeypatch.setattr(quotations, "RANGE_BITS", bits)
+        found = {r["message_id"]: r["reply_to"] for r in quotations.thread_messages(messages).collect()}
+        assert [found[i] for i in range(1, 11)] == [None, 1, None, 3, 2, 4, None, 7, 8, 8]
+
+
 @pytest.mark.parametrize("work", [
     lambda d: mixing.mix_documents(d), lambda d: neardup.near_duplicates(d),
     lambda d: substrings.drop_repeated_words(d), lambda d: substrings.drop_repeated_bytes(d),
