@@ -10,7 +10,8 @@ message that agrees in both comes first, then one that agrees in the whole text,
 the one that holds the most quoted characters in equal lines.
 
 The links form trees.  Each message learns its first message and its distance
-from it by doubling its reach every round, so long threads take few rounds.
+from it by doubling its reach every round, so long threads take few rounds; messages
+that have arrived take no part in later ones.
 
 Only DataFrame functions run here.  The nearest original is looked up inside a range
 of message ids, else in the summary of the ranges before, so a phrase that everybody
@@ -97,16 +98,17 @@ def thread_messages(messages: DataFrame) -> DataFrame:
            .agg(F.sort_array(F.collect_list(F.struct("line", "said"))).alias("all"))
            .select("message_id", F.trim(F.array_join("all.said", "\n")).alias("own_text")))
     replies = store_table(find_replies(messages), "quotation_replies")
-    reach = replies.select("message_id", F.col("reply_to").alias("first"), F.lit(1).alias("depth"))
+    reach = replies.select("message_id", F.col("reply_to").alias("first"), F.lit(1).alias("depth"),
+                           F.lit(True).alias("moved"))
     while True:
-        beyond = reach.toDF("first", "further", "more")
-        reach = store_table(reach.join(beyond, "first", "left").select(
+        beyond = reach.drop("moved").toDF("first", "further", "more")
+        reach = store_table(reach.where("moved").join(beyond, "first", "left").select(
             "message_id", F.coalesce("further", "first").alias("first"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("further").isNotNull().alias("moved")), "quotation_threads")
+            F.col("further").isNotNull().alias("moved")).unionByName(reach.where("not moved")),
+            "quotation_threads")
         if reach.where("moved").isEmpty():
             break
-        reach = reach.drop("moved")
     return (messages.select("message_id").join(replies, "message_id", "left")
             .join(reach, "message_id", "left").join(own, "message_id", "left")
             .select("message_id", "reply_to", F.coalesce("first", "message_id").alias("conversation_id"),

@@ -229,6 +229,15 @@ def test_scores_prefer_text_like_the_corpus(spark):
     assert found[2]["n_tokens"] == found[2]["n_known"] == 51 and found[901]["n_tokens"] == 1
 
 
+def test_long_threads_keep_their_depth(spark):
+    # Made-up mails: 21 messages that each quote the one before, and a short thread.
+    mails = [(i, f"Part {i}" + (f"\n> Part {i - 1}" if i else "")) for i in range(21)]
+    mails += [(30, "Lunch?"), (31, "Sure\n> Lunch?")]
+    found = {r["message_id"]: (r["conversation_id"], r["depth"]) for r in quotations.thread_messages(
+        spark.createDataFrame(mails, "message_id long, text string")).collect()}
+    assert found == {i: (0, i) for i in range(21)} | {30: (30, 0), 31: (30, 1)}
+
+
 def test_quotations_become_threads(spark):
     # Made-up mails: 2 answers 1, 3 answers 2 and repeats its quotation, 4 quotes nobody.
     mails = [(1, "Shall we meet?\nAt noon?"), (2, "Yes.\n> Shall we meet?\n> At  noon?"),
