@@ -341,11 +341,11 @@ def score_words(docs: DataFrame, model: tuple) -> DataFrame:
 def score_documents(docs: DataFrame, held_out: F.Column) -> DataFrame:
     """Token counts, unigram score and model score (log10) of every text.
 
-    Texts where ``held_out`` is true are scored but not learned from.  Rows that
-    share a doc_id must share their text.
+    Texts where ``held_out`` is true are scored but not learned from.  Every row has
+    its own score, also where a doc_id repeats or is missing.
     """
     docs = docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), "text")
     learned = docs.where(~F.col("held_out"))
     table, rest, gaps = symbol_table(learned)
     odds = [log_odds(c) for c in count_contexts(learned, table)]
-    return score_words(docs, (table, rest, gaps, odds)).dropDuplicates(["doc_id"])
+    return score_words(docs, (table, rest, gaps, odds))

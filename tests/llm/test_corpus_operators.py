@@ -229,6 +229,13 @@ def test_scores_prefer_text_like_the_corpus(spark):
     assert found[2]["n_tokens"] == found[2]["n_known"] == 51 and found[901]["n_tokens"] == 1
 
 
+def test_scores_of_rows_without_or_with_the_same_id(spark):
+    rows = [(None, "alpha beta"), (None, "gamma"), (1, "delta"), (1, "delta"), (2, "alpha")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = lmscore.score_documents(docs, F.lit(False)).collect()
+    assert sorted((r["doc_id"] or 0, r["n_tokens"]) for r in found) == [(0, 2), (0, 3), (1, 2), (1, 2), (2, 2)]
+
+
 def test_long_threads_keep_their_depth(spark):
     # Made-up mails: 21 messages that each quote the one before, and a short thread.
     mails = [(i, f"Part {i}" + (f"\n> Part {i - 1}" if i else "")) for i in range(21)]
