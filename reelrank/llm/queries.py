@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import (fingerprints, language, lmscore, mixing, neardup, packing, quality,
-                          substrings)
+from reelrank.llm import (fingerprints, language, lmscore, mixing, neardup, packing, phrases,
+                          quality, substrings, tokenfiles, whitening)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +74,19 @@ def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lmscore.score_documents(documents(spark, data_dir), language.in_fold(7, 2)).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score",
         "bits_per_byte")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on their eight leading principal components, scaled to variance one."""
+    return whitening.whiten_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def write_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token ids and list where each lies, read back from the files."""
+    return tokenfiles.token_index(spark, tokenfiles.write_token_files(
+        documents(spark, data_dir), tokenizer_path()))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 best phrases of every language."""
+    return phrases.mine_phrases(documents(spark, data_dir))
