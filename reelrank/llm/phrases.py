@@ -6,10 +6,10 @@ is the start of exactly one window wherever it occurs, so Spark's ROLLUP over th
 columns adds the counts of all shorter phrases up, and no text is taken apart once per
 length.
 
-A phrase can only be frequent if all its words and all its neighbouring pairs are.  A first
-pass counts words and pairs by hash and marks the frequent ones in a bitmap of fixed size;
-windows end where a pair is rare.  Words that share a mark by chance only lengthen some
-windows, so the counts of frequent phrases are exact.
+A phrase can only be frequent if all its words, neighbouring pairs and triples are.  Two
+short passes count these by hash and mark the frequent ones in bitmaps of fixed size, pairs
+first, then triples of frequent pairs; windows end where one is rare.  Words that share a
+mark by chance only lengthen some windows, so the counts of frequent phrases are exact.
 
 A phrase's score compares its count with what its two parts would give by chance, at the
 cut where they explain it best.  Phrases that never occur outside a longer one are dropped.
@@ -36,6 +36,8 @@ UNKNOWN = "und"
 MARK_BITS = 26
 BLOCK_BYTES = 4 << 20
 SALTS = 64
+# Word totals of so many languages are sent to every task; more are joined by key.
+SENT_LANGUAGES = 10_000
 
 _BREAK = 0x0A
 # Lower case, and every character that ends a piece of text as one of them.
@@ -63,6 +65,7 @@ class Pieces:
         self.linked[:-1] = (piece[1:] == piece[:-1]) & (text[1:] == text[:-1])
         self.pairs = np.zeros(len(self.words), dtype=np.uint64)
         self.pairs[:-1] = mix(self.keys[:-1] * np.uint64(3) + self.keys[1:])
+        self.triples = self.pairs[:-1] ^ mix(self.pairs[1:])
 
 
 def hash_text(text: str) -> int:
@@ -71,47 +74,63 @@ def hash_text(text: str) -> int:
     return int(span_hashes(data.astype(np.uint64) + np.uint64(1), np.array([0]), np.array([len(data)]))[0])
 
 
-def frequent_marks(docs: DataFrame, least: int, bits: int = MARK_BITS) -> np.ndarray:
-    """A bitmap of 2**bits marks, one set for every word or pair that occurs ``least`` times."""
+class Marks:
+    """A bitmap of fixed size with a mark for every key that is in it."""
+
+    def __init__(self, keys: DataFrame, bits: int = MARK_BITS):
+        cell = F.shiftrightunsigned("key", 64 - bits)
+        place = F.expr(f"cast(shiftrightunsigned(key, {64 - bits}) & 63 as int)")
+        found = keys.groupBy(F.shiftright(cell, 6).alias("at")).agg(
+            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("marks")).toPandas()
+        marks = np.zeros(1 << bits - 6, dtype=np.int64)
+        marks[found["at"]] = found["marks"]
+        self.sent = keys.sparkSession.sparkContext.broadcast(marks.view(np.uint8))
+        self.unused = np.uint64(64 - bits)
+
+    def have(self, keys: np.ndarray) -> np.ndarray:
+        cell = keys >> self.unused
+        return (self.sent.value[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1).view(bool)
+
+
+def frequent_keys(docs: DataFrame, least: int, keys_of) -> Marks:
+    """Marks of the keys that ``keys_of`` finds ``least`` times or more in all pieces of text."""
     def count(rows: pa.RecordBatch, block: TextBlock) -> pa.RecordBatch:
-        pieces = Pieces(rows, block)
-        keys, n = np.unique(np.concatenate([pieces.keys, pieces.pairs[pieces.linked]]), return_counts=True)
+        keys, n = np.unique(keys_of(Pieces(rows, block)), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int32))],
                                           ["key", "n"])
 
-    counted = map_text(docs, count, "key long, n int", max_bytes=BLOCK_BYTES).groupBy("key").agg(
-        F.sum("n").alias("n")).where(F.col("n") >= least)
-    cell = F.shiftrightunsigned("key", 64 - bits)
-    found = counted.groupBy(F.shiftright(cell, 6).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - bits}) & 63 as int))")).alias("marks")
-    ).toPandas()
-    marks = np.zeros(1 << bits - 6, dtype=np.int64)
-    marks[found["at"]] = found["marks"]
-    return marks.view(np.uint8)
+    counted = map_text(docs, count, "key long, n int", max_bytes=BLOCK_BYTES)
+    return Marks(counted.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+
 
+def frequent_parts(docs: DataFrame, least: int) -> tuple[Marks, Marks]:
+    """Marks of frequent words and pairs, and of frequent triples."""
+    short = frequent_keys(docs, least, lambda p: np.concatenate([p.keys, p.pairs[p.linked]]))
 
-def longest_windows(docs: DataFrame, marks: np.ndarray) -> DataFrame:
+    def triples(pieces: Pieces) -> np.ndarray:
+        linked = pieces.linked & short.have(pieces.pairs)
+        return pieces.triples[np.flatnonzero(linked[:-1] & linked[1:])]
+
+    return short, frequent_keys(docs, least, triples)
+
+
+def longest_windows(docs: DataFrame, short: Marks, triples: Marks) -> DataFrame:
     """Distinct windows per block: lang, w1 to w5 and their count ``n``.
 
     Rare words open a window without words, so that all windows together count all words.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(marks)
-    unused = np.uint64(64 - int(np.log2(8 * len(marks))))
-
-    def marked(keys: np.ndarray) -> np.ndarray:
-        cell = keys >> unused
-        return (sent.value[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1).view(bool)
-
     def windows(rows: pa.RecordBatch, block: TextBlock) -> pa.RecordBatch:
         pieces = Pieces(rows, block)
         words, n = pieces.words, len(pieces.words)
-        going = marked(pieces.keys)
-        linked = pieces.linked & marked(pieces.pairs)
+        going = short.have(pieces.keys)
+        linked = pieces.linked & short.have(pieces.pairs)
+        longer = linked.copy()
+        longer[1:] &= linked[:-1] & triples.have(pieces.triples)
         # Columns of word positions, one past the last word where the window has ended.
         at = np.arange(n)
         columns, key = [np.where(going, at, n)], np.where(going, pieces.keys, pieces.lang.astype(np.uint64))
         for k in range(1, LONGEST):
-            going = going & linked[np.minimum(at + k - 1, n - 1)]
+            going = going & (linked if k == 1 else longer)[np.minimum(at + k - 1, n - 1)]
             columns.append(np.where(going, at + k, n))
             key = np.where(going, mix(key * np.uint64(3) + pieces.keys[np.minimum(at + k, n - 1)]), key)
         _, first, count = np.unique(key, return_index=True, return_counts=True)
@@ -133,7 +152,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
 
     The row of length 0 counts all words of a language.
     """
-    windows = longest_windows(docs, frequent_marks(docs, least)).groupBy("lang", *WORDS).agg(
+    windows = longest_windows(docs, *frequent_parts(docs, least)).groupBy("lang", *WORDS).agg(
         F.sum("n").alias("n"))
     level = F.lit(LONGEST) - F.bit_count(F.grouping_id())
     counted = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), level.alias("k"))
@@ -150,6 +169,9 @@ def _part(first, size) -> F.Column:
 def score_phrases(phrases: DataFrame) -> DataFrame:
     """Candidates with count ``a`` and, at their weakest cut, ``l``, ``r`` and ``score``."""
     totals = phrases.where("k = 0").select("lang", F.col("f").alias("n"))
+    # A join by language would put all phrases of a language into one task.
+    if totals.count() <= SENT_LANGUAGES:
+        totals = F.broadcast(totals)
     counts = phrases.where("k > 0").select("lang", _part(F.lit(1), F.col("k")).alias("part"), "f")
     cuts = phrases.where("k > 1").select(
         "lang", "words", "k", F.col("f").alias("a"), F.explode(F.sequence(F.lit(1), F.col("k") - 1)).alias("cut"))
