@@ -368,6 +368,16 @@ def clean_catalog(movies: DataFrame, delete_ids: list[int] | None = None,
 
 # ------------------------------------------------------------ whole table
 
+def category_values(movies: DataFrame, staff: DataFrame, genres: DataFrame) -> DataFrame:
+    """The categorical attributes of every catalog movie."""
+    catalog = movies.select(F.col("id").alias("movie_id"), F.lower("name").alias("name"), "countries")
+    return (catalog.join(release_features(movies).select(
+                "movie_id", F.col("release_year").alias("year")), "movie_id")
+            .join(item_genre_names(movies, genres), "movie_id")
+            .join(item_people(movies, staff), "movie_id")
+            .join(publication_parts(movies), "movie_id"))
+
+
 def item_features(log: DataFrame, movies: DataFrame, staff: DataFrame, genres: DataFrame,
                   newest: int, stopwords) -> DataFrame:
     """The 23-column item feature table, one row per catalog movie.

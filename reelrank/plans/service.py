@@ -28,6 +28,7 @@ from reelrank.operators import factors as FA
 from reelrank.operators import items as I
 from reelrank.operators import popularity as P
 from reelrank.operators import ranker as R
+from reelrank.operators import rates as CR
 from reelrank.operators import similarity as S
 from reelrank.plans.jobs import Inputs
 from reelrank.session import fresh_location
@@ -38,6 +39,10 @@ from reelrank.sources.sinks import export_list_csv, list_as_text, store_table
 RANKER_PARAMS = dict(max_iter=300, step=0.2, max_depth=5, max_bins=555,
                      min_rows_per_leaf=30, subsample=0.85, seed=42)
 
+# Re-ranker settings that are compared: trees, depth, learning rate.
+TUNED_SETTINGS = tuple((trees, depth, step) for depth, step in ((5, 0.2), (3, 0.1))
+                       for trees in (5, 20))
+
 # Factor model settings: 64 latent factors, fixed seed.
 FACTOR_PARAMS = dict(rank=64, max_iter=10, reg=0.1, alpha=1.0, seed=42)
 
@@ -125,41 +130,96 @@ class RankerRun:
     eval: DataFrame
 
 
-def train_ranker(inp: Inputs, holdout_days: int = 14, seed: int = 42, **params) -> RankerRun:
-    """Label, balance, split, attach features, write the sets and fit the ranker."""
-    p = {**RANKER_PARAMS, **params}
+@dataclass
+class PastView:
+    """What was known ``holdout_days`` before the newest day, and the candidate pairs."""
+
+    raw_log: DataFrame
+    log: DataFrame
+    candidates: DataFrame
+
+
+def past_view(inp: Inputs, holdout_days: int) -> PastView:
+    """The log before the cutoff and the candidates, written once for all that reads them.
+
+    They feed many branches (user, item and similarity features, balancing counts, the
+    split); no branch repeats the deduplicating shuffles, and the lineage restarts from
+    storage.
+    """
     cut = F.timestamp_micros(F.lit(E.recent_cutoff_micros(inp.newest, holdout_days)))
     early_raw = inp.raw_log.where(F.col("datetime") < cut)
-    # The cut log, the candidates, the warm users and the labels feed many
-    # branches (user, item and similarity features, balancing counts, the
-    # split); each is written once and read back, so no branch repeats the
-    # deduplicating shuffles and the lineage restarts from storage.
-    early = store_table(E.clean_log(early_raw), "ranker_early_log")
-    cands = store_table(C.dedupe_candidates(inp.candidates), "ranker_candidates")
-    warm = store_table(E.warm_users(early, 3), "ranker_warm_users")
+    return PastView(early_raw, store_table(E.clean_log(early_raw), "ranker_early_log"),
+                    store_table(C.dedupe_candidates(inp.candidates), "ranker_candidates"))
+
+
+def balanced_labels(inp: Inputs, past: PastView, users: DataFrame, holdout_days: int,
+                    seed: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs of ``users`` watched after the cutoff, and as many that were not."""
     labels = store_table(
-        C.time_split_labels(cands, inp.log, inp.newest, holdout_days)
-        .join(warm.select("user_id"), "user_id", "left_semi"), "ranker_labels")
+        C.time_split_labels(past.candidates, inp.log, inp.newest, holdout_days)
+        .join(users.select("user_id"), "user_id", "left_semi"), "ranker_labels")
     R.check_both_classes(labels)
     pos = labels.where(F.col("target") == 1)
-    neg = C.balance_negatives(pos, labels.where(F.col("target") == 0), 1.0, seed)
+    return pos, C.balance_negatives(pos, labels.where(F.col("target") == 0), 1.0, seed)
+
+
+def train_ranker(inp: Inputs, holdout_days: int = 14, seed: int = 42, **params) -> RankerRun:
+    """Label, balance, split, attach features, write the sets and fit the ranker."""
+    past = past_view(inp, holdout_days)
+    warm = store_table(E.warm_users(past.log, 3), "ranker_warm_users")
+    pos, neg = balanced_labels(inp, past, warm, holdout_days, seed)
     rows = C.labelled_pairs(pos, neg, C.split_by_user(warm, 0.2, 1))
-    users, items, sims = _feature_tables(early, early_raw, inp, cands)
-    featured = R.pair_features(rows, users, items, sims)
-    stored = store_table(featured, "labelled_features", partition_by=["split"])
+    features = _feature_tables(past.log, past.raw_log, inp, past.candidates)
+    stored = store_table(R.pair_features(rows, *features), "labelled_features",
+                         partition_by=["split"])
     train = stored.where(F.col("split") == "train")
-    evalset = stored.where(F.col("split") == "eval")
-    model = R.fit_ranker(train, **p)
-    path = fresh_location(inp.spark, "ranker_model")
-    R.save_model(model, path)
-    return RankerRun(path, train, evalset)
+    ranker = R.fit_ranker(train, **{**RANKER_PARAMS, **params})
+    return RankerRun(ranker.save(fresh_location(inp.spark, "ranker_model")), train,
+                     stored.where(F.col("split") == "eval"))
+
+
+def tune_reranker(spark: SparkSession, data_dir: str, folds: int = 5, holdout_days: int = 14,
+                  seed: int = 42, settings: tuple = TUNED_SETTINGS) -> DataFrame:
+    """Mean log loss of every setting over folds of users; the best is fitted and saved."""
+    inp = Inputs(spark, data_dir)
+    past = past_view(inp, holdout_days)
+    pos, neg = balanced_labels(inp, past, E.warm_users(inp.raw_log, 3), holdout_days, seed)
+    rows = store_table(R.pair_features(pos.unionByName(neg), *_feature_tables(
+        past.log, past.raw_log, inp, past.candidates)), "tuning_pairs")
+    losses = R.cross_validate(rows, settings, folds, seed)
+    ranked = sorted(settings, key=lambda s: losses[s])
+    trees, depth, rate = ranked[0]
+    R.fit_fixed(rows, max_iter=trees, max_depth=depth, step=rate).save(
+        fresh_location(spark, "tuned_ranker"))
+    n = rows.count()
+    return spark.createDataFrame(
+        [(*setting, n, losses[setting], i) for i, setting in enumerate(ranked, 1)],
+        "trees int, depth int, learning_rate double, n_pairs long, log_loss double, rank int")
+
+
+def category_watch_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The re-ranker's categories as watch rates among other users, for all labelled pairs.
+
+    The rates over all pairs are written as a table of their own, for scoring.
+    """
+    inp = Inputs(spark, data_dir)
+    labels = store_table(C.time_split_labels(C.dedupe_candidates(inp.candidates), inp.log,
+                                             inp.newest, 14), "rate_labels")
+    pairs = labels.select("user_id", "movie_id", "target").join(
+        store_table(CR.user_folds(labels), "rate_folds"), "user_id")
+    movies = store_table(I.category_values(inp.movies, inp.table("staff"), inp.table("genres")),
+                         "category_values")
+    rates = CR.value_rates(pairs, movies, R.CATEGORICAL)
+    store_table(rates.where(F.col("fold") == CR.ALL_PAIRS).drop("fold"), "category_watch_rates")
+    return CR.category_rates(pairs, movies, rates, R.CATEGORICAL).select(
+        "user_id", "movie_id", "target", "fold", *R.CATEGORICAL)
 
 
 def fit_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch probability of every training pair from the saved, reloaded model."""
     inp = Inputs(spark, data_dir)
     run = train_ranker(inp)
-    model = R.load_model(run.model_path)
+    model = R.Ranker.load(run.model_path)
     return R.score(model, run.train, ["user_id", "movie_id", "target"]) \
         .withColumn("target", F.col("target").cast("int"))
 
@@ -178,24 +238,24 @@ def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     run = train_ranker(inp)
     rows = pair_features(spark, data_dir)
-    return R.score(R.load_model(run.model_path), rows, ["user_id", "movie_id"])
+    return R.score(R.Ranker.load(run.model_path), rows, ["user_id", "movie_id"])
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     run = train_ranker(Inputs(spark, data_dir))
-    return R.feature_importance(R.load_model(run.model_path))
+    return R.feature_importance(R.Ranker.load(run.model_path))
 
 
 def evaluate_reranker(spark: SparkSession, data_dir: str) -> DataFrame:
     run = train_ranker(Inputs(spark, data_dir))
-    scored = R.score(R.load_model(run.model_path), run.eval, ["target"])
+    scored = R.score(R.Ranker.load(run.model_path), run.eval, ["target"])
     return R.log_loss(scored).select(F.col("n_eval").cast("long"), "log_loss")
 
 
 def train_reranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature importances of the trained re-ranker with its eval log loss."""
     run = train_ranker(Inputs(spark, data_dir))
-    model = R.load_model(run.model_path)
+    model = R.Ranker.load(run.model_path)
     loss = R.log_loss(R.score(model, run.eval, ["target"])).select("log_loss").first()[0]
     return R.feature_importance(model).select(
         "feature", "importance", F.lit(loss).cast("double").alias("eval_log_loss"))
@@ -226,7 +286,7 @@ def ranked_lists(inp: Inputs, model_path: str, k: int = 20) -> DataFrame:
                                     S.tfidf(I.combined_text_of(items)))
     rows = R.pair_features(cands, users, items, sims).select(
         "user_id", "movie_id", *R.MODEL_FEATURES)
-    scored = R.score(R.load_model(model_path), rows, ["user_id", "movie_id"])
+    scored = R.score(R.Ranker.load(model_path), rows, ["user_id", "movie_id"])
     return rank_by_probability(scored, cands, k)
 
 

@@ -1,11 +1,109 @@
-"""The held-out loss, not a low limit, decides how many trees the re-ranker has."""
+"""The re-ranker learns tastes: category rates, chosen tree count, tuning, saved models."""
 
 import inspect
+import math
+import random
 
-from reelrank.operators.ranker import fit_ranker
+import pytest
+from pyspark.sql import functions as F
+
+from reelrank.functions.ordering import seeded_hash
+from reelrank.operators import ranker, rates
+from reelrank.plans import service
 from reelrank.plans.service import RANKER_PARAMS
+from reelrank.sources.sinks import store_table
 
 
 def test_ranker_may_grow_300_trees():
-    assert inspect.signature(fit_ranker).parameters["max_iter"].default == 300
+    assert inspect.signature(ranker.fit_ranker).parameters["max_iter"].default == 300
     assert RANKER_PARAMS["max_iter"] == 300
+
+
+def test_rates_come_from_other_users(spark):
+    # Made-up pairs: 40 users, 9 movies, of which 8 and 9 are not in the catalog.
+    rng = random.Random(2)
+    pairs = [(u, m, int(rng.random() < 0.3)) for u in range(40) for m in rng.sample(range(1, 10), 4)]
+    catalog = {m: (["a", "b", None][m % 3], m // 4) for m in range(1, 8)}
+    rows = spark.createDataFrame(pairs, "user_id long, movie_id long, target int")
+    dealt = store_table(rates.user_folds(rows, folds=3), "dealt")
+    fold = {r["user_id"]: r["fold"] for r in dealt.collect()}
+    assert sorted(list(fold.values()).count(k) for k in (1, 2, 3)) == [13, 13, 14]
+    movies = spark.createDataFrame([(m, *v) for m, v in catalog.items()],
+                                   "movie_id long, director string, year int")
+    table = store_table(rates.value_rates(rows.join(dealt, "user_id"), movies, ["director", "year"], folds=3),
+                        "rates")
+    found = rates.category_rates(rows.join(dealt, "user_id"), movies, table, ["director", "year"])
+    assert found.count() == len(pairs)
+
+    def rate(value, column, used):
+        own = [t for _, m, t in used if catalog.get(m, (None, None))[column] == value]
+        return (sum(own) + 20 * sum(t for *_, t in used) / len(used)) / (len(own) + 20)
+
+    for r in found.collect():
+        others = [p for p in pairs if fold[p[0]] != fold[r["user_id"]]]
+        director, year = catalog.get(r["movie_id"], (None, None))
+        assert r["director"] == pytest.approx(rate(director, 0, others))
+        assert r["year"] == pytest.approx(rate(year, 1, others))
+    # For scoring: all pairs count, and a value not seen before has the mean rate.
+    asked = spark.createDataFrame([(1, "b", 77)], "movie_id long, director string, year int")
+    scored = rates.movie_rates(asked, table.where("fold = 0"), ["director", "year"]).first()
+    assert scored["director"] == pytest.approx(rate("b", 0, pairs))
+    assert scored["year"] == pytest.approx(sum(t for *_, t in pairs) / len(pairs))
+
+
+def test_one_fold_has_no_other_users(spark):
+    pairs = spark.createDataFrame([(1, 5, 1, 1)], "user_id long, movie_id long, target int, fold int")
+    movies = spark.createDataFrame([(5, "x")], "movie_id long, name string")
+    table = rates.value_rates(pairs, movies, ["name"])
+    assert rates.category_rates(pairs, movies, table, ["name"]).first()["name"] is None
+
+
+@pytest.fixture(scope="module")
+def taste_pairs(spark):
+    """Made-up pairs: users watch candidates by their own group's director; titles say nothing."""
+    n = 1600
+    noise = {c: (seeded_hash(i, "id") % 97).cast("double") for i, c in enumerate(ranker.NUMERIC)}
+    kind = F.pmod(seeded_hash(50, "id"), F.lit(8))
+    other = {c: F.concat(F.lit(c), F.pmod(seeded_hash(c == "name", "movie_id"), F.lit(400)))
+             for c in ranker.CATEGORICAL}
+    rows = spark.range(n).select("id", kind.alias("director"), (F.col("id") % 200).alias("user_id"))
+    rows = rows.withColumn("movie_id", F.pmod(seeded_hash(9, "id"), F.lit(50)) * 8 + F.col("director"))
+    chance = F.when(F.col("director") < 4, 85).otherwise(15)
+    rows = rows.withColumn("target", (F.pmod(seeded_hash(60, "id"), F.lit(100)) < chance).cast("int"))
+    made = rows.select("user_id", "movie_id", "target", F.col("director").cast("string").alias("director"),
+                       *[noise[c].alias(c) for c in ranker.NUMERIC],
+                       *[other[c].alias(c) for c in ranker.CATEGORICAL if c != "director"])
+    return made.dropDuplicates(["user_id", "movie_id"]).cache()
+
+
+def test_ranker_learns_tastes_and_reloads(spark, scratch, taste_pairs):
+    train, unseen = taste_pairs.where("user_id % 4 > 0"), taste_pairs.where("user_id % 4 = 0")
+    fitted = ranker.fit_ranker(train)
+    loss = ranker.log_loss(ranker.score(fitted, unseen, ["target"])).first()
+    assert loss["n_eval"] == unseen.count() and loss["log_loss"] < 0.55
+    importance = ranker.feature_importance(fitted).collect()
+    assert importance[0]["feature"] == "director" and len(importance) == 30
+    assert sum(r["importance"] for r in importance) == pytest.approx(1)
+    keys = ["user_id", "movie_id"]
+    before = {tuple(r) for r in ranker.score(fitted, unseen, keys).collect()}
+    again = ranker.Ranker.load(fitted.save(scratch + "/ranker"))
+    assert {tuple(r) for r in ranker.score(again, unseen, keys).collect()} == before
+
+
+def test_tuning_scores_every_user_by_the_others(spark, taste_pairs):
+    (setting, loss), = ranker.cross_validate(taste_pairs, ((4, 2, 0.3),), folds=2).items()
+    dealt = store_table(taste_pairs.join(rates.user_folds(taste_pairs, 2, 42), "user_id")
+                        .withColumnRenamed("fold", "part"), "dealt")
+    total = 0
+    for part in (1, 2):
+        model = ranker.fit_fixed(dealt.where(f"part != {part}"), max_iter=4, max_depth=2, step=0.3)
+        row = ranker.log_loss(ranker.score(model, dealt.where(f"part = {part}"), ["target"])).first()
+        total += row["n_eval"] * row["log_loss"]
+    assert setting == (4, 2, 0.3) and loss == pytest.approx(total / taste_pairs.count()) and loss < 0.55
+    with pytest.raises(ValueError, match="both classes"):
+        ranker.cross_validate(taste_pairs.where("target = 0"), (setting,))
+
+
+def test_service_model_beats_guessing(spark, data_root):
+    row = service.evaluate_reranker(spark, f"{data_root}/sf0.01").first()
+    assert row["n_eval"] > 100 and row["log_loss"] < math.log(2)
