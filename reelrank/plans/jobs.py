@@ -17,6 +17,7 @@ from reelrank.functions.text import default_stopwords
 from reelrank.operators import candidates as C
 from reelrank.operators import events as E
 from reelrank.operators import items as I
+from reelrank.operators import neighbours as N
 from reelrank.operators import popularity as P
 from reelrank.operators import profiling as PR
 from reelrank.operators import similarity as S
@@ -471,6 +472,11 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.tfidf(_texts(Inputs(spark, data_dir)))
 
 
+def similar_movies(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """For every movie the ``k`` others most alike in content."""
+    return N.similar_movies(tfidf(spark, data_dir), k).drop("scored")
+
+
 def anchor_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     warm = E.warm_users(inp.raw_log, 3)
