@@ -144,6 +144,39 @@ def watched_pct_fixed(log: DataFrame, length: float = 5400.0) -> DataFrame:
     return log.select("id", F.when(r > 1, F.lit(1.0)).otherwise(r).alias("watched_pct"))
 
 
+# Registers of a day's summary: 2**14 keep estimates within about 2% nearly always.
+SKETCH_BITS = 14
+
+
+def viewer_sketches(log: DataFrame) -> DataFrame:
+    """One mergeable summary of the distinct viewers of every UTC date.
+
+    Built per task and merged, so a busy date or account is no burden; copies of a row
+    change nothing.  New days are added by appending their summaries.
+    """
+    return (log.where(F.col("datetime").isNotNull() & F.col("user_id").isNotNull())
+            .groupBy(F.to_date("datetime").alias("day"))
+            .agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("viewers")))
+
+
+def active_users(sketches: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Distinct viewers of the days up to each date, from day summaries alone.
+
+    Every date from the first to the last has a row.  A summary is sent to the dates that
+    it counts for and merged there: at most one month of summaries per date.
+    """
+    ends = sketches.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    days = ends.where("first is not null").select(F.explode(F.sequence("first", "last")).alias("day"))
+    reach = F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))).alias("age")
+    sent = sketches.select("day", "viewers", reach).select(
+        F.date_add("day", F.col("age")).alias("day"), "age", "viewers")
+    counted = sent.groupBy("day").agg(*[
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < n, F.col("viewers")))).alias(f"users_{n}")
+        for n in spans])
+    return days.join(counted, "day", "left").select(
+        "day", *[F.coalesce(f"users_{n}", F.lit(0)).cast("long").alias(f"users_{n}") for n in spans])
+
+
 def log_date_range(log: DataFrame) -> DataFrame:
     """First and last UTC calendar day of the log and the days spanned."""
     r = log.agg(F.to_date(F.min("datetime")).alias("first_date"),

@@ -219,6 +219,12 @@ def last_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.last_events(Inputs(spark, data_dir).log, 2)
 
 
+def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct viewers per day, week and 30 days, answered from stored day summaries."""
+    return E.active_users(store_table(E.viewer_sketches(Inputs(spark, data_dir).raw_log),
+                                      "viewer_sketches"))
+
+
 def log_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.log_date_range(Inputs(spark, data_dir).raw_log)
 

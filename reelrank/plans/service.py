@@ -28,6 +28,7 @@ from reelrank.operators import factors as FA
 from reelrank.operators import items as I
 from reelrank.operators import popularity as P
 from reelrank.operators import ranker as R
+from reelrank.operators import ranking_factors as RF
 from reelrank.operators import rates as CR
 from reelrank.operators import similarity as S
 from reelrank.plans.jobs import Inputs
@@ -84,6 +85,12 @@ def fit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return FA.factor_table(ALSModel.load(run.model_path), run.index, run.matrix)
 
 
+def fit_ranking_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factors learned from order; the stored table is the model and scores like the result."""
+    return store_table(RF.fit_ranking_factors(FA.interaction_matrix(Inputs(spark, data_dir).log)),
+                       "ranking_factor_model")
+
+
 def _seen_pairs(log: DataFrame) -> DataFrame:
     return (log.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
             .select("user_id", "movie_id").distinct())
