@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.llm.marks import Marks
 from reelrank.llm.textblocks import TextBlock, Words, map_text, mix, span_hashes
 from reelrank.sources.sinks import store_table
 
@@ -33,7 +34,6 @@ LONGEST = 5
 LEAST_COUNT = 100
 TOP = 2000
 UNKNOWN = "und"
-MARK_BITS = 26
 BLOCK_BYTES = 4 << 20
 SALTS = 64
 # Word totals of so many languages are sent to every task; more are joined by key.
@@ -74,24 +74,6 @@ def hash_text(text: str) -> int:
     return int(span_hashes(data.astype(np.uint64) + np.uint64(1), np.array([0]), np.array([len(data)]))[0])
 
 
-class Marks:
-    """A bitmap of fixed size with a mark for every key that is in it."""
-
-    def __init__(self, keys: DataFrame, bits: int = MARK_BITS):
-        cell = F.shiftrightunsigned("key", 64 - bits)
-        place = F.expr(f"cast(shiftrightunsigned(key, {64 - bits}) & 63 as int)")
-        found = keys.groupBy(F.shiftright(cell, 6).alias("at")).agg(
-            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("marks")).toPandas()
-        marks = np.zeros(1 << bits - 6, dtype=np.int64)
-        marks[found["at"]] = found["marks"]
-        self.sent = keys.sparkSession.sparkContext.broadcast(marks.view(np.uint8))
-        self.unused = np.uint64(64 - bits)
-
-    def have(self, keys: np.ndarray) -> np.ndarray:
-        cell = keys >> self.unused
-        return (self.sent.value[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1).view(bool)
-
-
 def frequent_keys(docs: DataFrame, least: int, keys_of) -> Marks:
     """Marks of the keys that ``keys_of`` finds ``least`` times or more in all pieces of text."""
     def count(rows: pa.RecordBatch, block: TextBlock) -> pa.RecordBatch:

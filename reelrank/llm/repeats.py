@@ -15,10 +15,11 @@ the stretch that the windows of one trigger span.
   repeats; or the phrases of a few triggers make up a shard with an FM-index, which
   is searched backwards from the end of every window.
 
-Phrases of a trigger that very many different ones share never meet in one task: their
-windows are counted by hash, which adds up before the shuffle, and the counts are joined
-back to the windows.  Windows are equal when their 64-bit hashes
-are, or in an index when the 32-bit codes of all their units are.
+Phrases of a trigger that very many different ones share never meet in one task.  A bitmap
+of fixed size tells every task these triggers; their windows are hashed where the texts
+lie, counted by hash, which adds up before the shuffle, and the counts are joined back.
+Windows are equal when their 64-bit hashes are, or in an index when the 32-bit codes of
+all their units are.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.fmindex import FMIndex
+from reelrank.llm.marks import Marks
 from reelrank.llm.textblocks import TextBlock, map_text, repeated, span_hashes, window_hashes
 from reelrank.sources.sinks import store_table
 
@@ -149,34 +151,41 @@ def with_texts(docs: DataFrame, entries: DataFrame) -> DataFrame:
                       placed.groupBy("doc_id").agg(F.collect_list("entry").alias("entries")), "inner")
 
 
-def count_windows(docs: DataFrame, entries: DataFrame, units: Units, width: int,
+def spread(trigger):
+    """The low bits of a trigger on top: the high ones are small, as triggers are minima."""
+    return trigger << np.uint64(36) if isinstance(trigger, np.ndarray) else F.shiftleft(trigger, 36)
+
+
+def count_windows(docs: DataFrame, triggers: DataFrame, units: Units, width: int, gram: int,
                   later_only: bool) -> DataFrame:
-    """Stretches of equal windows in phrases whose trigger very many others share.
+    """Stretches (doc_id, start, end) of equal windows in phrases of the given triggers."""
+    marks = Marks(triggers.select(spread(F.col("trigger")).alias("key")))
 
-    Returns the columns of ``spans_of``.
-    """
-    def work(rows: pa.RecordBatch, block: TextBlock) -> pa.RecordBatch:
+    def work(rows: pa.RecordBatch, block: TextBlock) -> pa.RecordBatch | None:
         codes, bounds = units(block)
-        keys = window_hashes(codes, width).view(np.int64)
-        found = [(doc, e["start"], e["times"], keys[at + e["start"]:][:e["n"]])
-                 for doc, at, own in zip(rows.column("doc_id").to_pylist(), bounds,
-                                         rows.column("entries").to_pylist()) for e in own]
+        first, last, text, trigger = phrases(codes, bounds, width, gram)
+        chosen = marks.have(spread(trigger))
+        if not chosen.any():
+            return None
+        first, text, n = first[chosen], text[chosen], (last - first)[chosen] + 1
+        ends = np.cumsum(n)
+        at = np.repeat(first - ends + n, n) + np.arange(ends[-1])
+        keys = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()),
+                                        pa.array(window_hashes(codes, width)[at].view(np.int64)))
         return pa.RecordBatch.from_arrays(
-            [pa.array(v, t) for v, t in zip(zip(*found), (pa.int64(), pa.int32(), pa.int64(),
-                                                          pa.list_(pa.int64())))],
-            ["doc_id", "first", "times", "keys"])
-
-    windows = store_table(map_text(with_texts(docs, entries), work,
-                                   "doc_id long, first int, times long, keys array<long>"),
-                          "repeats_windows")
-    windows = windows.select("doc_id", "first", "times", F.posexplode("keys").alias("step", "key"))
+            [rows.column("doc_id").take(pa.array(text)), pa.array(first - bounds[text], pa.int32()), keys],
+            ["doc_id", "first", "keys"])
+
+    windows = store_table(map_text(docs.select("doc_id", "text"), work,
+                                   "doc_id long, first int, keys array<long>"), "repeats_windows")
+    windows = windows.select("doc_id", "first", F.posexplode("keys").alias("step", "key"))
     seen = (windows.groupBy("key").agg(F.count(F.lit(1)).alias("uses"), F.min("doc_id").alias("low"))
             .where("uses > 1"))
     run = F.col("step") - F.row_number().over(Window.partitionBy("doc_id", "first").orderBy("step"))
-    return (windows.join(seen, "key").where("doc_id > low" if later_only else "times = 1")
+    return (windows.join(seen, "key").where("doc_id > low" if later_only else "true")
             .withColumn("run", run).groupBy("doc_id", "first", "run")
             .agg((F.col("first") + F.min("step")).alias("start"),
-                 (F.col("first") + F.max("step") + width).alias("end")).drop("run"))
+                 (F.col("first") + F.max("step") + width).alias("end")).select("doc_id", "start", "end"))
 
 
 def repeated_spans(docs: DataFrame, units: Units, width: int, gram: int,
@@ -230,8 +239,6 @@ def repeated_spans(docs: DataFrame, units: Units, width: int, gram: int,
     members = F.collect_list(F.struct("doc_id", "start", "times", "codes"))
     partly = (opened.groupBy("group").agg(members.alias("members"))
               .mapInArrow(compare, "doc_id long, first int, start int, end int"))
-    if not entries.where(~few).isEmpty():
-        partly = partly.union(count_windows(docs, entries.where(~few), units, width, later_only))
     if later_only:
         # One place stands for its phrase; the same document may hold the phrase again.
         again = places.where("doc_id = low and start > first").select(
@@ -242,7 +249,11 @@ def repeated_spans(docs: DataFrame, units: Units, width: int, gram: int,
                       "shifts", F.array().cast("array<int>")))))
                   .select("doc_id", (F.col("start") + F.col("shift")).alias("start"),
                           (F.col("end") + F.col("shift")).alias("end")))
-    return (whole.union(partly.select("doc_id", "start", "end")).groupBy("doc_id")
+    found = whole.union(partly.select("doc_id", "start", "end"))
+    crowded = entries.where(~few).select("trigger").distinct()
+    if not crowded.isEmpty():
+        found = found.union(count_windows(docs, crowded, units, width, gram, later_only))
+    return (found.groupBy("doc_id")
             .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
 
