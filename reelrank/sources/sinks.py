@@ -17,15 +17,17 @@ from reelrank.session import fresh_location
 
 def store_table(df: DataFrame, name: str, path: str | None = None,
                 partition_by: list[str] | None = None,
-                fmt: str = "parquet") -> DataFrame:
+                fmt: str = "parquet", compression: str | None = None) -> DataFrame:
     """Write ``df`` as a table and return it read back from storage.
 
     ``path`` defaults to a fresh unique folder under the work root; an
-    existing folder is never overwritten.
+    existing folder is never overwritten.  ``compression`` replaces the session's codec.
     """
     spark = df.sparkSession
     target = path or fresh_location(spark, name)
     writer = df.write.mode("errorifexists").format(fmt)
+    if compression:
+        writer = writer.option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
