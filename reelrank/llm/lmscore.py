@@ -41,6 +41,7 @@ SLICE = 1 << 18
 #: Starting weight of each predictor, step of their refinement, symbols before the first.
 FIRST_WEIGHTS, RATE, STRETCH = (0.0, 0.1, 0.3, 0.5), 0.25, 64
 SCORE_BYTES = 1 << 18
+COUNT_BYTES = 1 << 19
 END = np.uint64(0x5851F42D4C957F2D)
 #: What can follow a word: a white-space byte or the text's end.
 TEXT_END = 256
@@ -113,11 +114,10 @@ def count_contexts(docs: DataFrame, table: np.ndarray) -> list[np.ndarray]:
 
     def count(batches):
         seen = [np.zeros(n * 64, dtype=np.uint32) for n in SLOTS]
-        for _, block in blocks(batches, max_bytes=SCORE_BYTES):
+        for _, block in blocks(batches, max_bytes=COUNT_BYTES):
             _, symbols, _ = symbols_of(block, table)
             for own, slot in zip(seen, contexts(symbols, space)):
-                places, times = np.unique(slot << 6 | symbols, return_counts=True)
-                own[places] += times.astype(np.uint32)
+                own += np.bincount(slot << 6 | symbols, minlength=len(own)).astype(np.uint32)
         flat = np.concatenate(seen)
         task = TaskContext.get().partitionId()
         for k in range(0, len(flat), SLICE):
@@ -301,7 +301,7 @@ def score_words(docs: DataFrame, model: tuple) -> DataFrame:
     read = store_table(map_text(docs, collect, "block long, doc_id array<long>, held_out array<boolean>, "
                                 "size array<long>, n_bytes array<long>, spelled binary, rest array<double>, "
                                 "index binary, sent array<struct<part:int,keys:binary,"
-                                "times:binary>>"), "lm_words")
+                                "times:binary>>"), "lm_words", compression="zstd")
     members = F.collect_list(F.struct("block", "sent.keys", "sent.times"))
     counted = store_table(
         read.select("block", F.explode("sent").alias("sent")).groupBy(F.col("sent.part").alias("part"))
