@@ -53,9 +53,9 @@ def stream_item_watch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_watch_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
-    table, ckpt = _dirs(spark, "stream_daily_volume", "pairs", "checkpoint")
+    table, ckpt = _dirs(spark, "stream_daily_volume", "table", "checkpoint")
     WS.start_daily_volume(spark, data_dir, table, ckpt, file_glob=LOG_FILE).awaitTermination()
-    return WS.daily_volume(WS.latest_version(spark, table))
+    return WS.daily_volume(spark, table)
 
 
 def stream_popular_items(spark: SparkSession, data_dir: str) -> DataFrame:

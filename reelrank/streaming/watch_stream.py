@@ -89,10 +89,12 @@ def all_versions(spark: SparkSession, table_dir: str) -> DataFrame | None:
     done = _complete_children(spark, table_dir)
     if not done:
         return None
-    return spark.read.parquet(*[done[b] for b in sorted(done)])
+    parts = [done[b] for b in sorted(done)]
+    return spark.read.option("basePath", table_dir).parquet(*parts).drop("v")
 
 
-def write_version(df: DataFrame, table_dir: str, batch_id: int) -> bool:
+def write_version(df: DataFrame, table_dir: str, batch_id: int,
+                  partition_by: tuple[str, ...] = ()) -> bool:
     """Write one version unless that batch already landed; True if written.
 
     Each attempt writes a new uniquely named folder; a folder left partial
@@ -101,7 +103,7 @@ def write_version(df: DataFrame, table_dir: str, batch_id: int) -> bool:
     if batch_id in _complete_children(df.sparkSession, table_dir):
         return False
     target = f"{table_dir.rstrip('/')}/v={batch_id}.{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(target)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
     return True
 
 
@@ -110,12 +112,14 @@ def upsert(spark: SparkSession, table_dir: str, updates: DataFrame, keys: list[s
     """Replace (or insert) the rows of ``updates`` by key in a versioned table."""
     current = latest_version(spark, table_dir)
     if current is None:
-        merged = updates
-    else:
-        cond = [current[k].eqNullSafe(updates[k]) for k in keys]
-        kept = current.join(updates.select(*keys), cond, "left_anti")
-        merged = kept.unionByName(updates)
-    write_version(merged, table_dir, batch_id)
+        write_version(updates, table_dir, batch_id)
+        return
+    # Used twice; without this the batch's aggregation would run twice.
+    updates = updates.persist()
+    cond = [current[k].eqNullSafe(updates[k]) for k in keys]
+    kept = current.join(updates.select(*keys), cond, "left_anti")
+    write_version(kept.unionByName(updates), table_dir, batch_id)
+    updates.unpersist()
 
 
 # ------------------------------------------------------------- the jobs
@@ -157,17 +161,30 @@ def start_daily_volume(spark: SparkSession, source_dir: str, table_dir: str,
     """Views and distinct users per UTC day; late rows count on their own day.
 
     The stream keeps counts per (day, user) - distinct counts are not
-    incremental - and each batch upserts the changed pairs, from which the
-    per-day figures are derived.  No watermark drops late rows.
+    incremental.  Every batch appends the changed pairs, one folder per day, and
+    then the new figures of the days it touched; files of other days are neither
+    read nor written.  No watermark drops late rows.
     """
     use_rocksdb_state(spark)
     rows = distinct_arrivals(log_stream(spark, source_dir, file_glob, max_files_per_trigger))
     pairs = (rows.where(F.col("datetime").isNotNull())
              .groupBy(F.to_date("datetime").alias("day"), "user_id")
              .agg(F.count(F.lit(1)).alias("views")))
+    pairs_dir, days_dir = f"{table_dir}/pairs", f"{table_dir}/days"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, table_dir, batch, ["day", "user_id"], batch_id)
+        s = batch.sparkSession
+        write_version(batch.hint("rebalance", "day"), pairs_dir, batch_id, ("day",))
+        added = s.read.parquet(_complete_children(s, pairs_dir)[batch_id])
+        if added.isEmpty():
+            return
+        touched = [r["day"] for r in added.select("day").distinct().collect()]
+        # A pair's count only grows, so its largest one is the newest.
+        known = (all_versions(s, pairs_dir).where(F.col("day").isin(touched))
+                 .groupBy("day", "user_id").agg(F.max("views").alias("views")))
+        figures = known.groupBy("day").agg(F.sum("views").cast("long").alias("views"),
+                                           F.count("user_id").cast("long").alias("users"))
+        write_version(figures, days_dir, batch_id)
 
     writer = (pairs.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint_dir))
@@ -175,10 +192,18 @@ def start_daily_volume(spark: SparkSession, source_dir: str, table_dir: str,
     return writer.start()
 
 
-def daily_volume(pairs: DataFrame) -> DataFrame:
-    """Per-day views and distinct users from the (day, user) table."""
-    return pairs.groupBy("day").agg(F.sum("views").cast("long").alias("views"),
-                                    F.count("user_id").cast("long").alias("users"))
+def updated_days(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
+    """Figures of the days that one batch touched, or None if it touched none."""
+    path = _complete_children(spark, f"{table_dir}/days").get(batch_id)
+    return None if path is None else spark.read.parquet(path)
+
+
+def daily_volume(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Newest views and distinct users of every day; both only grow."""
+    figures = all_versions(spark, f"{table_dir}/days")
+    if figures is None:
+        return spark.createDataFrame([], "day date, views long, users long")
+    return figures.groupBy("day").agg(F.max("views").alias("views"), F.max("users").alias("users"))
 
 
 def start_popular_pool(spark: SparkSession, source_dir: str, counts_dir: str, pool_dir: str,

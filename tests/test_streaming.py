@@ -1,5 +1,6 @@
 """Streams over several arriving files, with resent copies, late rows and a restart."""
 
+import glob
 import os
 
 from reelrank.operators import events as E
@@ -49,7 +50,7 @@ def test_counts_and_pool_match_batch(spark, scratch):
                                    f"{scratch}/ck3")
     WS.start_daily_volume(spark, src, day_dir, ck2, max_files_per_trigger=1).awaitTermination()
     days = {str(r["day"]): (r["views"], r["users"])
-            for r in WS.daily_volume(WS.latest_version(spark, day_dir)).collect()}
+            for r in WS.daily_volume(spark, day_dir).collect()}
     assert days["2023-05-20"] == (1, 1) and days["2023-06-11"] == (1, 1) and len(days) == 11
     WS.start_popular_pool(spark, src, f"{scratch}/pc", pool_dir, ck3, 30, 20,
                           max_files_per_trigger=1).awaitTermination()
@@ -57,6 +58,25 @@ def test_counts_and_pool_match_batch(spark, scratch):
     assert pool == [1, 2, 99]
 
 
+def test_batches_emit_and_write_only_the_days_they_touch(spark, scratch):
+    src, table, ckpt = f"{scratch}/landing", f"{scratch}/days", f"{scratch}/ck"
+    landing(src, FIRST)
+    WS.start_daily_volume(spark, src, table, ckpt, max_files_per_trigger=1).awaitTermination()
+    before = WS.daily_volume(spark, table).collect()
+    files = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{table}/**/*.parquet", recursive=True)}
+    # A late row on a day of its own, a second viewing on 2023-06-12, and copies of old rows.
+    landing(src + "_more", [SECOND[0] + [(12, "2023-06-12 20:00:00", 10, 1, 5.0)]])
+    os.replace(f"{src}_more/part000.parquet", f"{src}/part100.parquet")
+    WS.start_daily_volume(spark, src, table, ckpt, max_files_per_trigger=1).awaitTermination()
+    emitted = [{str(r["day"]): (r["views"], r["users"]) for r in d.collect()}
+               for i in range(10) if (d := WS.updated_days(spark, table, i)) is not None]
+    assert emitted[-1] == {"2023-05-20": (1, 1), "2023-06-12": (2, 1)}
+    assert all(os.stat(f).st_mtime_ns == t for f, t in files.items())
+    new = {f for f in glob.glob(f"{table}/pairs/**/*.parquet", recursive=True) if f not in files}
+    assert {f.split("day=")[1][:10] for f in new} == {"2023-05-20", "2023-06-12"}
+    assert WS.daily_volume(spark, table).count() == len(before) + 1
+
+
 def test_user_feature_upserts_end_equal_to_batch(spark, scratch):
     src = f"{scratch}/landing"
     landing(src, FIRST + SECOND)
