@@ -27,14 +27,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.marks import Marks
-from reelrank.llm.textblocks import TextBlock, Words, map_text, mix, span_hashes
+from reelrank.llm.textblocks import (TextBlock, Words, blocks, map_text, mix, ship_package,
+                                     span_hashes)
 from reelrank.sources.sinks import store_table
 
 LONGEST = 5
 LEAST_COUNT = 100
 TOP = 2000
 UNKNOWN = "und"
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 3 << 20
+# So many windows of a task are added up before they are sent on.
+HELD_WINDOWS = 300_000
 SALTS = 64
 # Word totals of so many languages are sent to every task; more are joined by key.
 SENT_LANGUAGES = 10_000
@@ -97,7 +100,7 @@ def frequent_parts(docs: DataFrame, least: int) -> tuple[Marks, Marks]:
 
 
 def longest_windows(docs: DataFrame, short: Marks, triples: Marks) -> DataFrame:
-    """Distinct windows per block: lang, w1 to w5 and their count ``n``.
+    """Windows as lang, w1 to w5 and their count ``n``, added up over blocks of a task.
 
     Rare words open a window without words, so that all windows together count all words.
     """
@@ -125,8 +128,27 @@ def longest_windows(docs: DataFrame, short: Marks, triples: Marks) -> DataFrame:
              *[spelled.slice(k * size, size) for k in range(LONGEST)], pa.array(count)],
             ["lang", *WORDS, "n"])
 
-    return map_text(docs, windows, "lang string, " + ", ".join(f"{w} string" for w in WORDS) + ", n long",
-                    max_bytes=BLOCK_BYTES)
+    def added_up(parts: list[pa.RecordBatch]) -> pa.Table:
+        keys = ["lang", *WORDS]
+        return pa.Table.from_batches(parts).group_by(keys, use_threads=False).aggregate(
+            [("n", "sum")]).select([*keys, "n_sum"]).rename_columns([*keys, "n"])
+
+    def run(batches):
+        waiting, held = [], 0
+        for rows, block in blocks(batches, max_bytes=BLOCK_BYTES):
+            waiting.append(windows(rows, block))
+            held += waiting[-1].num_rows
+            if held > HELD_WINDOWS:
+                table = added_up(waiting)
+                waiting, held = table.to_batches(), table.num_rows
+                if held > HELD_WINDOWS / 2:
+                    yield from waiting
+                    waiting, held = [], 0
+        if waiting:
+            yield from added_up(waiting).to_batches()
+
+    ship_package(docs)
+    return docs.mapInArrow(run, "lang string, " + ", ".join(f"{w} string" for w in WORDS) + ", n long")
 
 
 def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
