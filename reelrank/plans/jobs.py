@@ -417,6 +417,24 @@ def _warm_and_events(inp: Inputs):
     return warm, E.warm_events(inp.log, warm)
 
 
+def _watched_and_unwatched(inp: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Warm users and their watched and unwatched candidate pairs, written once.
+
+    Balancing and splitting count these tables before they sample from them.
+    """
+    warm = store_table(E.warm_users(inp.raw_log, 3), "warm_users")
+    ev = store_table(E.warm_events(inp.log, warm).select("id", "user_id", "movie_id"), "warm_events")
+    cands = store_table(C.dedupe_candidates(inp.candidates), "deduped_candidates")
+    return (warm, store_table(C.positive_pairs(cands, ev), "positive_pairs"),
+            store_table(C.negative_pairs(cands, ev), "negative_pairs"))
+
+
+def _balanced_examples(inp: Inputs, seed: int) -> DataFrame:
+    """Watched pairs and as many unwatched ones, split by user into train and eval."""
+    warm, pos, neg = _watched_and_unwatched(inp)
+    return C.labelled_pairs(pos, C.balance_negatives(pos, neg, 1.0, seed), C.split_by_user(warm, 0.2, 1))
+
+
 def positive_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     _, ev = _warm_and_events(inp)
@@ -430,11 +448,8 @@ def negative_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_negatives(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    inp = Inputs(spark, data_dir)
-    _, ev = _warm_and_events(inp)
-    cands = C.dedupe_candidates(inp.candidates)
-    return C.balance_negatives(C.positive_pairs(cands, ev), C.negative_pairs(cands, ev),
-                               1.0, seed)
+    _, pos, neg = _watched_and_unwatched(Inputs(spark, data_dir))
+    return C.balance_negatives(pos, neg, 1.0, seed)
 
 
 def split_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,13 +458,7 @@ def split_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_pairs(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Train and eval example sets, written partitioned by split."""
-    inp = Inputs(spark, data_dir)
-    warm, ev = _warm_and_events(inp)
-    cands = C.dedupe_candidates(inp.candidates)
-    pos = C.positive_pairs(cands, ev)
-    neg = C.balance_negatives(pos, C.negative_pairs(cands, ev), 1.0, seed)
-    rows = C.labelled_pairs(pos, neg, C.split_by_user(warm, 0.2, 1))
-    return store_table(rows, "labelled_pairs", partition_by=["split"]) \
+    return store_table(_balanced_examples(Inputs(spark, data_dir), seed), "labelled_pairs", partition_by=["split"]) \
         .select("user_id", "movie_id", "rank", "target", "split")
 
 
@@ -460,12 +469,7 @@ def time_split_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shuffle_rows(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
     """Labelled examples in a seeded random order, ready for export."""
-    inp = Inputs(spark, data_dir)
-    warm, ev = _warm_and_events(inp)
-    cands = C.dedupe_candidates(inp.candidates)
-    pos = C.positive_pairs(cands, ev)
-    neg = C.balance_negatives(pos, C.negative_pairs(cands, ev), 1.0, 42)
-    rows = C.labelled_pairs(pos, neg, C.split_by_user(warm, 0.2, 1))
+    rows = store_table(_balanced_examples(Inputs(spark, data_dir), 42), "labelled_pairs")
     return C.shuffle_rows(rows, seed, ["user_id", "movie_id", "rank", "target", "split"])
 
 
@@ -511,7 +515,8 @@ def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     from reelrank.operators.ranker import impute_mode as fill
     inp = Inputs(spark, data_dir)
-    users = E.user_features(E.event_features(inp.log, inp.newest))
+    # Every column's mode is a pass of its own.
+    users = store_table(E.user_features(E.event_features(inp.log, inp.newest)), "user_features")
     cols = ["average_duration", "max_recency", "average_date_weight", "weekend_activity"]
     return fill(users, cols).select("user_id", *cols)
 
