@@ -4,10 +4,10 @@ Lines that begin with quote marks are quotations; the number of marks is their
 level.  A message's own lines are those without marks.  Every own line and every
 own text as a whole is normalised (letter case, runs of white space) and hashed.
 The quotations of level one are hashed in the same way and joined to the nearest
-earlier message that says the same.  Level two repeats what that message quoted
-itself, so it tells apart messages that say the same in different conversations: a
-message that agrees in both comes first, then one that agrees in the whole text, else
-the one that holds the most quoted characters in equal lines.
+earlier message that says the same.  Deeper levels repeat what that message quoted
+itself, so they tell apart messages that say the same in different conversations: the
+message that agrees over the most levels comes first, else the one that holds the most
+quoted characters in equal lines.
 
 The links form trees.  Each message learns its first message and its distance
 from it by doubling its reach every round, so long threads take few rounds; messages
@@ -33,8 +33,6 @@ from reelrank.sources.sinks import store_table
 MARKS = "^(?:[ \\t]*>)+"
 #: Message ids of one range, as a power of two.
 RANGE_BITS = 12
-#: What a quotation and its original have in common, the weakest first.
-LINE, TEXT, TEXT_AND_QUOTATION = range(3)
 
 
 def _hash(text: str | Column) -> Column:
@@ -52,19 +50,29 @@ def quote_levels(messages: DataFrame) -> DataFrame:
 
 def find_replies(messages: DataFrame) -> DataFrame:
     """(message_id, reply_to) of messages whose quotation has an earlier original."""
-    shown = quote_levels(messages).where("level < 3 and trim(said) != ''")
+    shown = quote_levels(messages).where("trim(said) != ''")
     lines = shown.where("level < 2").select(
-        "message_id", "level", F.lit(LINE).alias("kind"), _hash("said").alias("passage"),
+        "message_id", "level", F.lit(0).cast("long").alias("levels"), _hash("said").alias("passage"),
         F.length("said").alias("size"))
-    at_level = [F.sort_array(F.collect_list(F.when(F.col("level") == k, F.struct("line", "said"))))
-                for k in range(3)]
-    texts = shown.groupBy("message_id").agg(*[x.alias(f"all{k}") for k, x in enumerate(at_level)])
-    text = [F.when(F.size(f"all{k}") > 0, _hash(F.array_join(f"all{k}.said", " "))) for k in range(3)]
-    texts = texts.select("message_id", *[x.alias(f"text{k}") for k, x in enumerate(text)])
-    whole = [F.struct(F.lit(k).alias("level"), F.lit(kind).alias("kind"), F.when(
-        F.col(f"text{k}").isNotNull(), F.xxhash64(F.lit(kind), f"text{k}", *deeper)).alias("passage"))
-        for k in range(2) for kind, deeper in ((TEXT, []), (TEXT_AND_QUOTATION, [f"text{k + 1}"]))]
-    texts = (texts.select("message_id", F.inline(F.array(*whole))).where("passage is not null")
+    texts = (shown.groupBy("message_id", "level")
+             .agg(F.sort_array(F.collect_list(F.struct("line", "said"))).alias("all"))
+             .select("message_id", "level", _hash(F.array_join("all.said", " ")).alias("text")))
+    # What a message says and quotes, and what it quotes alone: a passage for the levels down
+    # to each one, and one more that also tells that nothing follows.
+    downwards = Window.partitionBy("message_id").orderBy("level")
+    so_far = downwards.rowsBetween(Window.unboundedPreceding, 0)
+    chains = []
+    for top in range(2):
+        inside = F.col("level") >= top
+        passage = F.bit_xor(F.when(inside, F.xxhash64(F.col("level") - top, "text"))).over(so_far)
+        passage = F.when(F.max(F.col("level") == top).over(so_far), passage)
+        levels = F.count(F.when(inside, 1)).over(so_far)
+        last = F.lead("level").over(downwards).isNull()
+        chains += [F.struct(F.lit(top).alias("level"), levels.alias("levels"), passage.alias("passage")),
+                   F.struct(F.lit(top).alias("level"), (levels + 1).alias("levels"),
+                            F.when(last & passage.isNotNull(), F.xxhash64(passage)).alias("passage"))]
+    texts = (texts.select("message_id", F.array(*chains).alias("chains"))
+             .select("message_id", F.inline("chains")).where("passage is not null")
              .withColumn("size", F.lit(0)))
     passages = store_table(lines.unionByName(texts).withColumn(
         "range", F.shiftright("message_id", RANGE_BITS)), "quotation_passages")
@@ -82,9 +90,9 @@ def find_replies(messages: DataFrame) -> DataFrame:
     votes = (passages.join(ranges, ["passage", "range"])
              .withColumn("source", F.coalesce(F.max(original).over(inside), "older"))
              .where("level = 1 and source is not null").groupBy("message_id", "source")
-             .agg(F.max("kind").alias("kind"), F.sum("size").alias("size")))
+             .agg(F.max("levels").alias("levels"), F.sum("size").alias("size")))
     return votes.groupBy("message_id").agg(
-        F.max_by("source", F.struct("kind", "size", "source")).alias("reply_to"))
+        F.max_by("source", F.struct("levels", "size", "source")).alias("reply_to"))
 
 
 def thread_messages(messages: DataFrame) -> DataFrame:
