@@ -27,6 +27,8 @@ SLOTS = 128
 RANGE_ROWS = 1024
 #: Up to so many ranges their first documents are found by a broadcast of the ids.
 SMALL_RANGES = 500_000
+#: Ranges follow the row counts of so many stretches of doc_id.
+STRETCHES = 256
 GAP = "[\\x20\\x09-\\x0D]+"
 
 
@@ -76,22 +78,45 @@ def as_text(samples: str) -> Column:
     return F.coalesce(F.array_join(F.transform(samples, lambda v: F.lower(F.hex(v))), " "), F.lit(""))
 
 
+def _at(numbers: list[float], place: str) -> Column:
+    return F.element_at(F.array(*[F.lit(x) for x in numbers]), F.col(place) + 1)
+
+
+def _edges_up_to(value: Column, edges: list[float]) -> Column:
+    """How many of the sorted edges are not above the value, by halving."""
+    if not edges:
+        return F.lit(0)
+    half = len(edges) // 2
+    return F.when(value >= edges[half], _edges_up_to(value, edges[half + 1:]) + half + 1).otherwise(
+        _edges_up_to(value, edges[:half]))
+
+
 def in_ranges(docs: DataFrame, rows: int = RANGE_ROWS) -> DataFrame:
     """Deal documents to ranges of doc_id, each with the next lower one as a guest.
 
     Adds ``range``, ``guest`` and ``place`` (order by falling doc_id, guest last).
     The range below the lowest is the highest.
     """
-    low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
-    width = max(1, ((high or 0) - (low or 0) + 1) * rows // max(n, 1))
-    dealt = docs.withColumn("range", F.coalesce(F.floor((F.col("doc_id") - F.lit(low or 0)) / width),
-                                                F.lit(-1)).cast("long"))
+    n = docs.count()
+    parts = max(1, min(STRETCHES, n // rows))
+    edges = sorted(set(docs.approxQuantile(
+        "doc_id", [i / parts for i in range(parts + 1)], 0.1 / parts))) or [0.0]
+    # Stretches hold about as many rows each; inside one, ranges have equal widths.
+    per_stretch = max(1, n // parts // rows)
+    widths = [max(1.0, (b - a) / per_stretch) for a, b in zip(edges, edges[1:] + edges[-1:])]
+    # Doubles never reverse the order of ids, and their differences cannot overflow.
+    at = F.col("doc_id").cast("double")
+    dealt = docs.withColumn("__stretch", F.greatest(_edges_up_to(at, edges) - 1, F.lit(0)))
+    inside = (at - _at(edges, "__stretch")) / _at(widths, "__stretch")
+    dealt = dealt.withColumn("range", F.when(F.col("doc_id").isNull(), -1).otherwise(
+        F.col("__stretch") * (per_stretch + 1) + F.floor(F.least(F.greatest(inside, F.lit(0.0)), F.lit(float(per_stretch)))))
+        .cast("long")).drop("__stretch")
     heads = dealt.groupBy("range").agg(F.max("doc_id").alias("head"))
     order = Window.orderBy("range")
     top = F.max_by("head", "range").over(Window.partitionBy())
     guests = heads.select(F.col("range").alias("to"), F.when(F.lag("range").over(order).isNull(), top)
                           .otherwise(F.lag("head").over(order)).alias("head"))
-    if ((high or 0) - (low or 0)) // width < SMALL_RANGES:
+    if len(edges) * (per_stretch + 1) < SMALL_RANGES:
         guests = F.broadcast(guests)
     visiting = (dealt.drop("range").join(guests, F.col("doc_id").eqNullSafe(F.col("head")))
                 .drop("head").withColumnRenamed("to", "range"))

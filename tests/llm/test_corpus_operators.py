@@ -268,6 +268,34 @@ def test_equal_answers_stay_in_their_conversations(spark, monkeypatch):
         assert [found[i] for i in range(1, 11)] == [None, 1, None, 3, 2, 4, None, 7, 8, 8]
 
 
+def test_deep_quotations_tell_conversations_apart(spark):
+    # Made-up mails: two conversations that differ in their first message only.
+    def conversation(first, question):
+        said = [question, "Yes.", "Sure?", "Yes, sure.", "Fine."]
+        return [(first + i, "\n".join([said[i]] + [">" * k + " " + said[i - k] for k in range(1, i + 1)]))
+                for i in range(5)]
+
+    mails = conversation(1, "Tea?") + conversation(11, "Rain?") + [
+        (20, "Bye\n> Fine.\n>> Yes, sure.\n>>> Sure?\n>>>> Yes.\n>>>>> Tea?"),
+        (21, "Bye\n> Sure?\n>> Yes.\n>>> Tea?"), (22, "\n".join(">" * k + " deep" for k in range(1, 300)))]
+    found = {r["message_id"]: r["reply_to"] for r in quotations.thread_messages(
+        spark.createDataFrame(mails, "message_id long, text string")).collect()}
+    assert found == {i: i - 1 if i not in (1, 11) else None for i in [*range(1, 6), *range(11, 16)]} | {
+        20: 5, 21: 3, 22: None}
+
+
+def test_far_off_ids_leave_ranges_even(spark):
+    ids = [*range(3000), *range(10 ** 9, 10 ** 9 + 1000), 2 ** 63 - 1, -2 ** 63]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids] + [(None, "none")], "doc_id long, text string")
+    dealt = fingerprints.in_ranges(docs, rows=100)
+    assert dealt.where("not guest").count() == len(ids) + 1
+    assert dealt.where("not guest").groupBy("range").count().agg(F.max("count")).first()[0] <= 200
+    after = {r["doc_id"]: r["next_text"] for r in dealt.where("not guest").collect()}
+    down = sorted(ids, reverse=True)
+    assert after == {a: f"text {b}" for a, b in zip(down, down[1:])} | {
+        down[-1]: "none", None: f"text {down[0]}"}
+
+
 @pytest.mark.parametrize("work", [
     lambda d: mixing.mix_documents(d), lambda d: neardup.near_duplicates(d),
     lambda d: substrings.drop_repeated_words(d), lambda d: substrings.drop_repeated_bytes(d),
