@@ -108,9 +108,10 @@ def in_ranges(docs: DataFrame, rows: int = RANGE_ROWS) -> DataFrame:
     at = F.col("doc_id").cast("double")
     dealt = docs.withColumn("__stretch", F.greatest(_edges_up_to(at, edges) - 1, F.lit(0)))
     inside = (at - _at(edges, "__stretch")) / _at(widths, "__stretch")
-    dealt = dealt.withColumn("range", F.when(F.col("doc_id").isNull(), -1).otherwise(
-        F.col("__stretch") * (per_stretch + 1) + F.floor(F.least(F.greatest(inside, F.lit(0.0)), F.lit(float(per_stretch)))))
-        .cast("long")).drop("__stretch")
+    step = F.floor(F.least(F.greatest(inside, F.lit(0.0)), F.lit(float(per_stretch))))
+    # A range that is never null lets both uses of the dealt texts share one shuffle.
+    dealt = dealt.withColumn("range", F.when(F.col("doc_id").isNull(), F.lit(-1)).otherwise(
+        F.coalesce(F.col("__stretch") * (per_stretch + 1) + step, F.lit(-1))).cast("long")).drop("__stretch")
     heads = dealt.groupBy("range").agg(F.max("doc_id").alias("head"))
     order = Window.orderBy("range")
     top = F.max_by("head", "range").over(Window.partitionBy())
