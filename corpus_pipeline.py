@@ -3,6 +3,9 @@
 Every stage takes (spark, docs, data_dir) and works on what the stage before kept;
 ``run`` writes each result as Parquet and reads it back for the next one, so a lost
 executor never sets the pipeline back by more than a stage.
+
+Documents without text, or with an empty one, leave with the first stage; of repeated
+texts the one with the smallest doc_id stays.
 """
 
 from __future__ import annotations
