@@ -300,6 +300,7 @@ def test_far_off_ids_leave_ranges_even(spark):
     lambda d: mixing.mix_documents(d), lambda d: neardup.near_duplicates(d),
     lambda d: substrings.drop_repeated_words(d), lambda d: substrings.drop_repeated_bytes(d),
     lambda d: fingerprints.fingerprint_documents(d),
+    lambda d: quotations.thread_messages(d.withColumnRenamed("doc_id", "message_id")),
     lambda d: packing.pack_documents(d, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)),
     lambda d: lmscore.score_documents(d, F.lit(False)),
     lambda d: language.identify_languages(d, language.fit_languages(d.withColumn("lang", F.lit("en")))),
