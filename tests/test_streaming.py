@@ -3,7 +3,10 @@
 import glob
 import os
 
+import pytest
+
 from reelrank.operators import events as E
+from reelrank.plans import streams
 from reelrank.streaming import watch_stream as WS
 
 from small_tables import LOG, write_tables
@@ -89,3 +92,13 @@ def test_user_feature_upserts_end_equal_to_batch(spark, scratch):
     want = {r["user_id"]: r.asDict()
             for r in E.user_features(E.event_features(full, E.newest_micros(full))).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("job", ["stream_ingest_watch_log",
+                                 "stream_daily_watch_volume"])
+def test_a_log_of_several_files_gives_the_rows_of_one_file(spark, scratch, job):
+    one = write_tables(f"{scratch}/one")
+    landing(f"{scratch}/many/watch_log.parquet", FIRST)
+    whole, parts = (sorted(map(tuple, getattr(streams, job)(spark, d).collect()))
+                    for d in (one, f"{scratch}/many"))
+    assert whole and parts == whole
