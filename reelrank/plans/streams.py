@@ -52,8 +52,7 @@ def stream_ingest_watch_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_item_watch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     table, ckpt = _dirs(spark, "stream_item_counts", "table", "checkpoint")
-    WS.start_item_watch_counts(spark, data_dir, table, ckpt, file_glob="watch_log.parquet") \
-        .awaitTermination()
+    WS.start_item_watch_counts(spark, log_files(data_dir), table, ckpt).awaitTermination()
     return WS.latest_version(spark, table).select("movie_id", F.col("views").cast("long"))
 
 
