@@ -66,8 +66,7 @@ def stream_daily_watch_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     counts, pool, ckpt = _dirs(spark, "stream_popular", "counts", "pool", "checkpoint")
-    WS.start_popular_pool(spark, data_dir, counts, pool, ckpt, 30, 20,
-                          file_glob="watch_log.parquet").awaitTermination()
+    WS.start_popular_pool(spark, log_files(data_dir), counts, pool, ckpt, 30, 20).awaitTermination()
     return WS.latest_version(spark, pool)
 
 
