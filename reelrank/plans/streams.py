@@ -73,6 +73,5 @@ def stream_popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     log, users, ckpt = _dirs(spark, "user_feature_upserts", "log", "users", "checkpoint")
-    WS.start_user_feature_upserts(spark, data_dir, log, users, ckpt,
-                                  file_glob="watch_log.parquet").awaitTermination()
+    WS.start_user_feature_upserts(spark, log_files(data_dir), log, users, ckpt).awaitTermination()
     return WS.stored_user_features(spark, users)

@@ -94,10 +94,9 @@ def test_user_feature_upserts_end_equal_to_batch(spark, scratch):
     assert got == want
 
 
-@pytest.mark.parametrize("job", ["stream_ingest_watch_log",
-                                 "stream_daily_watch_volume",
-                                 "stream_item_watch_counts",
-                                 "stream_popular_items"])
+@pytest.mark.parametrize("job", ["stream_ingest_watch_log", "stream_item_watch_counts",
+                                 "stream_daily_watch_volume", "stream_popular_items",
+                                 "upsert_user_features"])
 def test_a_log_of_several_files_gives_the_rows_of_one_file(spark, scratch, job):
     one = write_tables(f"{scratch}/one")
     landing(f"{scratch}/many/watch_log.parquet", FIRST)
