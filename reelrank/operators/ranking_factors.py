@@ -10,6 +10,9 @@ the copies of a movie's factors are then averaged by the number of steps behind
 catalog of one part sees all its movies in every round; more parts take turns.  Rounds are
 written as tables, so a lost executor repeats no more than its own blocks.
 
+Every block gets a copy of the movies it meets, so blocks first grow in number and then in
+size: copies multiply with the log only once blocks are full.
+
 The same log gives the same factors: rows are sorted inside a task, and every block draws
 from a seed of its own.
 """
@@ -24,8 +27,10 @@ from pyspark.sql import functions as F
 from reelrank.functions.ordering import seeded_hash
 from reelrank.sources.sinks import store_table
 
-PAIRS_PER_BLOCK = 200_000
-MOVIES_PER_PART = 50_000
+#: Pairs in a block while there are fewer than ``MANY_BLOCKS``, and in a full block.
+PAIRS_PER_BLOCK, MOST_PAIRS_PER_BLOCK = 200_000, 2_000_000
+MANY_BLOCKS = 32
+MOVIES_PER_PART = 250_000
 BATCH = 512
 TRIES = 5
 FACTORS = "kind string, id long, bias double, energy double, factors array<float>, steps long"
@@ -95,17 +100,22 @@ def _start(pairs: DataFrame, rank: int, seed: int) -> tuple[DataFrame, DataFrame
     return out[0], out[1]
 
 
+def block_count(pairs: int) -> int:
+    """Blocks for so many pairs; it does not follow the cluster, since it shapes the factors."""
+    return max(min(-(-pairs // PAIRS_PER_BLOCK), MANY_BLOCKS), -(-pairs // MOST_PAIRS_PER_BLOCK), 1)
+
+
 def _averaged(copies: DataFrame, rank: int) -> DataFrame:
     """One row per movie from its copies, weighted by the steps behind each."""
     weight = F.greatest("steps", F.lit(1)).cast("double")
     place = Window.partitionBy("id").orderBy("block")
     # Fixed-point sums do not depend on the order in which copies arrive.
-    def mean(c):
-        return (F.sum((c * weight * 2.0 ** 20).cast("decimal(38, 0)")) / 2.0 ** 20 / F.sum(weight)).cast("double")
+    def mean(c, kind="decimal(38, 0)"):
+        return (F.sum(F.round(c * weight * 2.0 ** 20).cast(kind)) / 2.0 ** 20 / F.sum(weight)).cast("double")
 
     return copies.groupBy("id").agg(
         F.lit("movie").alias("kind"), mean(F.col("bias")).alias("bias"), mean(F.col("energy")).alias("energy"),
-        F.array(*[mean(F.col("factors")[k]).cast("float") for k in range(rank)]).alias("factors"),
+        F.array(*[mean(F.col("factors")[k], "long").cast("float") for k in range(rank)]).alias("factors"),
         F.sum("steps").alias("steps")).select("kind", "id", "bias", "energy", "factors", "steps")
 
 
@@ -119,7 +129,7 @@ def fit_ranking_factors(matrix: DataFrame, rank: int = 64, rounds: int = 4, epoc
     pairs = store_table(matrix.select("user_id", "movie_id", (F.col("weight") > 0).alias("liked")),
                         "ranking_pairs")
     users, movies = (store_table(t, "ranking_factors") for t in _start(pairs, rank, seed))
-    blocks, parts = -(-pairs.count() // PAIRS_PER_BLOCK) or 1, -(-movies.count() // MOVIES_PER_PART) or 1
+    blocks, parts = block_count(pairs.count()), -(-movies.count() // MOVIES_PER_PART) or 1
     block = F.pmod(seeded_hash(1, "user_id"), F.lit(blocks)).alias("block")
     part = F.pmod(seeded_hash(2, "movie_id"), F.lit(parts)).alias("part")
     pairs = store_table(pairs.join(movies.select(F.col("id").alias("movie_id")), "movie_id", "left_semi")

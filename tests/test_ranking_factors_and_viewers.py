@@ -52,6 +52,11 @@ def test_order_is_learned_in_one_block_or_many(spark, monkeypatch, blocks):
         (r["kind"], r["id"], *r["factors"]) for r in found}
 
 
+def test_blocks_fill_up_before_they_multiply():
+    assert [ranking_factors.block_count(n) for n in (0, 200_000, 200_001, 50_000_000, 300_000_000)] == [
+        1, 1, 2, 32, 150]
+
+
 def test_viewers_of_any_range_within_five_percent(spark, data_root):
     log = read_table(spark, f"{data_root}/sf0.01", "watch_log")
     seen = {}
