@@ -1,7 +1,9 @@
 """Histogram bins follow their edge definition exactly; cosines equal a brute-force dot product."""
 
 import math
+import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from reelrank.operators.profiling import equal_width_bin, numeric_histogram
@@ -98,3 +100,31 @@ def test_weekday_follows_the_requested_time_zone(spark):
     assert (utc["weekday"], utc["is_weekend"]) == (6, True)
     assert (moscow["weekday"], moscow["is_weekend"]) == (0, False)
     assert utc["recency"] == moscow["recency"] == 0
+
+
+def test_terms_are_shuffled_per_movie_and_not_per_pair(spark):
+    # Made-up weights: 150 movies with 100 of 200 terms each, and every pair of movies.
+    weights = spark.range(150 * 100).selectExpr(
+        "id DIV 100 AS movie_id", "concat('t', (id % 100) * 2 + (id DIV 100) % 2) AS term",
+        "rand(3) / 10 AS weight").localCheckpoint()
+    pairs = spark.range(150 * 150).selectExpr("id % 150 AS a", "id DIV 150 AS b")
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffled():
+        return {f: os.path.getsize(f"{d}/{f}") for folder in folders for d, _, files in os.walk(folder.getPath())
+                for f in files if f.startswith("shuffle_") and f.endswith(".data")}
+
+    before, threshold = shuffled(), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cosines = {(r["a"], r["b"]): r["cosine"] for r in pair_cosines(pairs, weights).collect()}
+        written = sum(size for f, size in shuffled().items() if f not in before)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    vectors = np.zeros((150, 200))
+    for movie, term, weight in weights.collect():
+        vectors[movie, int(term[1:])] = weight
+    want = np.minimum(vectors @ vectors.T, 1.0)
+    assert len(cosines) == 150 * 150
+    assert all(abs(c - want[pair]) < 1e-9 for pair, c in cosines.items())
+    assert written < 150 * 150 * 100 * 8 / 2
