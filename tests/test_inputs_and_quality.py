@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.plans import jobs, service
-from reelrank.sources.tables import read_table
+from reelrank.sources.tables import read_csv_table, read_table
 
 from small_tables import write_tables
 
@@ -70,3 +70,18 @@ def test_factor_recall_of_all_movies_is_equal(spark, data_root):
     assert rows[0]["users"] == rows[1]["users"] > 0
     assert rows[0]["recall_at_k"] == pytest.approx(rows[1]["recall_at_k"])
     assert 0 < rows[0]["recall_at_k"] <= 1
+
+
+def test_a_log_in_one_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    # Made-up viewings, every tenth without a duration.
+    lines = [f'"{i}","2023-05-01T10:00:00.000Z","{i % 7}","{i % 5}","{i if i % 10 else ""}"' for i in range(1000)]
+    (tmp_path / "watch_log.csv").write_text("\n".join(["id,datetime,user_id,movie_id,duration", *lines, ""]))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+    try:
+        log = read_csv_table(spark, str(tmp_path / "watch_log.csv"), "watch_log")
+        assert log.rdd.getNumPartitions() > 4
+        rows = log.select("id", "user_id", "movie_id", "duration").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted(map(tuple, rows)) == [(i, i % 7, i % 5, float(i) if i % 10 else None) for i in range(1000)]
