@@ -172,7 +172,7 @@ def balanced_labels(inp: Inputs, past: PastView, users: DataFrame, holdout_days:
                     seed: int) -> tuple[DataFrame, DataFrame]:
     """Pairs of ``users`` watched after the cutoff, and as many that were not."""
     labels = store_table(
-        C.time_split_labels(past.candidates, inp.log, inp.newest, holdout_days)
+        C.time_split_labels(past.candidates, inp.raw_log, inp.newest, holdout_days)
         .join(users.select("user_id"), "user_id", "left_semi"), "ranker_labels")
     R.check_both_classes(labels)
     pos = labels.where(F.col("target") == 1)
@@ -180,12 +180,15 @@ def balanced_labels(inp: Inputs, past: PastView, users: DataFrame, holdout_days:
 
 
 def train_ranker(inp: Inputs, holdout_days: int = 14, seed: int = 42, **params) -> RankerRun:
-    """Label, balance, split, attach features, write the sets and fit the ranker."""
+    """Label, balance, split, attach features, write the sets and fit the ranker.
+
+    Only labelled pairs get features: they are a small part of all candidates.
+    """
     past = past_view(inp, holdout_days)
     warm = store_table(E.warm_users(past.log, 3), "ranker_warm_users")
     pos, neg = balanced_labels(inp, past, warm, holdout_days, seed)
-    rows = C.labelled_pairs(pos, neg, C.split_by_user(warm, 0.2, 1))
-    features = _feature_tables(past.log, past.raw_log, inp, past.candidates)
+    rows = store_table(C.labelled_pairs(pos, neg, C.split_by_user(warm, 0.2, 1)), "labelled_pairs")
+    features = _feature_tables(past.log, past.raw_log, inp, rows)
     stored = store_table(R.pair_features(rows, *features), "labelled_features",
                          partition_by=["split"])
     train = stored.where(F.col("split") == "train")
@@ -200,8 +203,9 @@ def tune_reranker(spark: SparkSession, data_dir: str, folds: int = 5, holdout_da
     inp = Inputs(spark, data_dir)
     past = past_view(inp, holdout_days)
     pos, neg = balanced_labels(inp, past, E.warm_users(inp.raw_log, 3), holdout_days, seed)
-    rows = store_table(R.pair_features(pos.unionByName(neg), *_feature_tables(
-        past.log, past.raw_log, inp, past.candidates)), "tuning_pairs")
+    pairs = store_table(pos.unionByName(neg), "labelled_pairs")
+    rows = store_table(R.pair_features(pairs, *_feature_tables(
+        past.log, past.raw_log, inp, pairs)), "tuning_pairs")
     losses = R.cross_validate(rows, settings, folds, seed)
     ranked = sorted(settings, key=lambda s: losses[s])
     trees, depth, rate = ranked[0]
@@ -219,7 +223,7 @@ def category_watch_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     The rates over all pairs are written as a table of their own, for scoring.
     """
     inp = Inputs(spark, data_dir)
-    labels = store_table(C.time_split_labels(C.dedupe_candidates(inp.candidates), inp.log,
+    labels = store_table(C.time_split_labels(C.dedupe_candidates(inp.candidates), inp.raw_log,
                                              inp.newest, 14), "rate_labels")
     pairs = labels.select("user_id", "movie_id", "target").join(
         store_table(CR.user_folds(labels), "rate_folds"), "user_id")

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 
@@ -66,3 +67,17 @@ def test_ranked_lists_open_again(spark):
     ranked = spark.createDataFrame(rows, "user_id long, movie_id long, rank int")
     lists = candidates.collect_ranked(ranked, "rank")
     assert sorted(map(tuple, candidates.explode_ranked(lists).collect())) == sorted(rows)
+
+
+def test_only_labelled_pairs_get_features(spark, folder, monkeypatch):
+    compared, similarity = [], service.S.recent_item_similarity
+
+    def record(pairs, *tables):
+        compared.append(rows_of(pairs, "user_id", "movie_id"))
+        return similarity(pairs, *tables)
+
+    monkeypatch.setattr(service.S, "recent_item_similarity", record)
+    monkeypatch.setattr(service.R, "fit_ranker", lambda rows, **_: SimpleNamespace(save=lambda path: path))
+    run = service.train_ranker(service.Inputs(spark, folder))
+    labelled = rows_of(run.train.unionByName(run.eval), "user_id", "movie_id")
+    assert compared == [labelled] and labelled
