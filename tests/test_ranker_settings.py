@@ -107,3 +107,10 @@ def test_tuning_scores_every_user_by_the_others(spark, taste_pairs):
 def test_service_model_beats_guessing(spark, data_root):
     row = service.evaluate_reranker(spark, f"{data_root}/sf0.01").first()
     assert row["n_eval"] > 100 and row["log_loss"] < math.log(2)
+
+
+def test_trees_grow_on_few_large_partitions(spark):
+    train = spark.range(25_000).select(
+        (F.col("id") % 500).alias("user_id"), (F.col("id") % 50).alias("movie_id"), (F.col("id") % 2).alias("target"),
+        *[F.lit(1.0).alias(c) for c in ranker.MODEL_FEATURES])
+    assert ranker.training_rows(train)[0].rdd.getNumPartitions() == 1
