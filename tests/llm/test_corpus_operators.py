@@ -4,6 +4,7 @@ All texts are made up for these tests; some are odd on purpose (null, empty,
 one word, repeated rows, clashing column names).
 """
 
+import hashlib
 import os
 import random
 import re
@@ -15,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.llm import (fingerprints, language, lmscore, mixing, neardup, packing, quality,
-                          quotations, repeats, substrings)
+                          quotations, queries, repeats, substrings)
 from reelrank.sources.sinks import store_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -307,3 +308,13 @@ def test_far_off_ids_leave_ranges_even(spark):
 ])
 def test_empty_tables_give_empty_results(docs, work):
     assert work(docs.where("doc_id < 0")).count() == 0
+
+
+def test_texts_without_repeated_bytes_are_returned(spark, scratch):
+    rng = random.Random(6)
+    shared, own = ["".join(rng.choices("abcdefgh ", k=n)) for n in (600, 300)]
+    rows = [(1, shared + own), (2, own[::-1] + shared), (3, "é" * 10), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r["doc_id"]: r for r in queries.drop_repeated_bytes(spark, scratch).collect()}
+    assert {d: r["text"] for d, r in found.items()} == {1: own, 2: own[::-1], 3: "é" * 10, 4: ""}
+    assert all(hashlib.sha256(r["text"].encode()).hexdigest() == r["kept_sha256"] for r in found.values())
