@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank import session
 from reelrank.plans import jobs, service
 from reelrank.sources.tables import read_csv_table, read_table
 
@@ -38,6 +39,14 @@ def test_faults_are_counted_once_per_column(spark, small):
         ("movies", "countries"): (1, 0, 0), ("candidates", "movie_id"): (1, 0, 0)}
 
 
+def test_shuffles_start_with_partitions_in_proportion_to_the_log(spark, small, monkeypatch):
+    expected = jobs.top_repeat_pairs(spark, small).collect()
+    assert spark.conf.get(session.FIRST_PARTITIONS_KEY) == "8"
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 1)
+    assert jobs.top_repeat_pairs(spark, small).collect() == expected
+    assert spark.conf.get(session.FIRST_PARTITIONS_KEY) == "10"
+
+
 def test_item_features_by_hand(spark, small):
     rows = {r["movie_id"]: r for r in jobs.build_item_features(spark, small).collect()}
     got = [(rows[i]["watched_in_all_time"], rows[i]["popularity_rank"],
