@@ -8,15 +8,18 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reelrank.llm import (fingerprints, language, lmscore, mixing, neardup, packing, quality,
                           quotations, queries, repeats, substrings)
+from reelrank.llm.textblocks import TextBlock, byte_codes, span_hashes
 from reelrank.sources.sinks import store_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -318,3 +321,15 @@ def test_texts_without_repeated_bytes_are_returned(spark, scratch):
     found = {r["doc_id"]: r for r in queries.drop_repeated_bytes(spark, scratch).collect()}
     assert {d: r["text"] for d, r in found.items()} == {1: own, 2: own[::-1], 3: "é" * 10, 4: ""}
     assert all(hashlib.sha256(r["text"].encode()).hexdigest() == r["kept_sha256"] for r in found.values())
+
+
+def test_hashing_words_takes_little_memory():
+    text = "one three " * 200_000
+    words = TextBlock(pa.array([text, "", "z" * 10_000], pa.large_string())).find_words()
+    expected = span_hashes(byte_codes(words.data), words.starts, words.ends)
+    tracemalloc.start()
+    got = words.hashes()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (got == expected).all()
+    assert peak < 8 * len(text)
